@@ -20,9 +20,12 @@ from __future__ import annotations
 import heapq
 
 import pandas as pd
+from panewise._shipping import ship_by_value
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ship_by_value()
+
 WARNING_SCHEMA = "user_id long, warned_at_us long, failures long"
 
 

@@ -43,17 +43,22 @@ def build_session(app_name: str = "panewise", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when it is unset
-    (a local session) is a fresh scratch folder created and registered.
+    The cluster names it in ``spark.checkpoint.dir``; it is read from the
+    session.  Only when it is unset (a local session, as in tests) is a fresh
+    scratch folder created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        try:
+            configured = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            configured = None
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="panewise-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="panewise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
