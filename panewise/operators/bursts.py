@@ -11,8 +11,10 @@ The rule is a sequential automaton, but a user's history splits into
 independent episodes: before an event whose predecessor is not a failure
 and whose last earlier failure is more than ``delay`` ago, every timer has
 fired and ``n`` is 0.  Episodes are found with window functions; each one
-is replayed by a small pandas function in its own group, so work spreads
-over users and episodes.
+is replayed by a pandas function.  Consecutive episodes of a user are
+handed over together, up to ``episodes_per_call`` at a time, so the cost of
+a Python call is shared by many short episodes while a long history is still
+split into bounded pieces.
 """
 
 from __future__ import annotations
@@ -66,7 +68,8 @@ def _replay(threshold: int, delay_us: int):
 
 
 def counter_timer_warnings(events: DataFrame, user_col: str, ts_col: str, seq_col: str,
-                           failed: "F.Column", threshold: int = 2, delay_seconds: float = 2.0) -> DataFrame:
+                           failed: "F.Column", threshold: int = 2, delay_seconds: float = 2.0,
+                           episodes_per_call: int = 512) -> DataFrame:
     """Warnings ``(user_id, warned_at, failures)`` of the counter-and-timer rule."""
     delay_us = int(delay_seconds * 1_000_000)
     base = events.select(F.col(user_col).alias("user_id"), F.unix_micros(ts_col).alias("ts_us"),
@@ -79,6 +82,7 @@ def counter_timer_warnings(events: DataFrame, user_col: str, ts_col: str, seq_co
            & F.coalesce(F.col("ts_us") - last_fail > F.lit(delay_us), F.lit(True)))
     episodes = base.withColumn("_cut", cut.cast("int")).withColumn(
         "episode", F.sum("_cut").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    warnings = (episodes.select("user_id", "episode", "ts_us", "seq", "failed")
-                .groupBy("user_id", "episode").applyInPandas(_replay(threshold, delay_us), WARNING_SCHEMA))
+    pieces = episodes.select("user_id", (F.col("episode") / episodes_per_call).cast("bigint").alias("piece"),
+                             "ts_us", "seq", "failed")
+    warnings = pieces.groupBy("user_id", "piece").applyInPandas(_replay(threshold, delay_us), WARNING_SCHEMA)
     return warnings.select("user_id", F.timestamp_micros("warned_at_us").alias("warned_at"), "failures")

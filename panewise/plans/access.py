@@ -26,8 +26,9 @@ TOP_N = 3
 LATENESS_SECONDS = 61
 
 
-def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return access_records(read_table(spark, tables_dir, "access_log"))
+def load_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid request records, one per ``seq``, narrowed to ``columns``."""
+    return access_records(read_table(spark, tables_dir, "access_log"), columns)
 
 
 def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,12 +47,12 @@ def url_window_counts_from(records: DataFrame) -> DataFrame:
 
 def url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per URL in every 10 min window sliding by 5 s."""
-    return url_window_counts_from(load_records(spark, tables_dir))
+    return url_window_counts_from(load_records(spark, tables_dir, ["seq", "ts", "url"]))
 
 
 def hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three URLs per sliding window; ties to the smaller URL in code-point order."""
-    counts = url_window_counts_from(load_records(spark, tables_dir))
+    counts = url_window_counts_from(load_records(spark, tables_dir, ["seq", "ts", "url"]))
     ranked = top_n(counts, ["window_end"], [F.desc("hits"), F.asc("url")], TOP_N)
     return ranked.select("window_start", "window_end", "rank", "url", "hits")
 
@@ -66,7 +67,7 @@ def hot_urls_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three client addresses per sliding window, to spot crawlers."""
-    records = load_records(spark, tables_dir).select("ts", "ip")
+    records = load_records(spark, tables_dir, ["seq", "ts", "ip"]).drop("seq")
     counts = sliding_counts(records, "ts", URL_WINDOW_SECONDS, URL_SLIDE_SECONDS, ["ip"], "requests")
     ranked = top_n(counts, ["window_end"], [F.desc("requests"), F.asc("ip")], TOP_N)
     return ranked.select("window_start", "window_end", "rank", "ip", "requests")
@@ -74,7 +75,7 @@ def hot_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_url_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct client addresses per URL and UTC hour."""
-    records = load_records(spark, tables_dir).select("ts", "url", "ip")
+    records = load_records(spark, tables_dir, ["seq", "ts", "url", "ip"]).drop("seq")
     return tumbling_agg(records, "ts", 3600, ["url"],
                         [F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("client_ips")],
                         with_end=False)
@@ -88,7 +89,7 @@ def late_access_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     window end plus 61 s.  Rows with all 120 windows closed are the ones a
     streaming ranking drops.
     """
-    records = load_records(spark, tables_dir).select("seq", "ts")
+    records = load_records(spark, tables_dir, ["seq", "ts"])
     seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], "seq", "_t",
                              "_max_seen", op="max", inclusive=False)
     max_seen = F.timestamp_micros(F.col("_max_seen"))

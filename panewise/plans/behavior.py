@@ -17,7 +17,7 @@ from panewise.operators.distinct import approx_distinct, bitmap_distinct
 from panewise.operators.prefix import running_aggregate
 from panewise.operators.ranking import leaderboard_text, top_n
 from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
-from panewise.sources.logs import behavior_records, behavior_rejects
+from panewise.sources.logs import behavior_records, behavior_rejects, behavior_rows
 from panewise.sources.tables import read_table
 
 # Trending windows: one hour, sliding by five minutes; the top three per window.
@@ -28,8 +28,21 @@ HOUR_SECONDS = 3600
 PAGE_VIEW = "pv"
 
 
-def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behavior_records(read_table(spark, tables_dir, "behavior_log"))
+def load_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+                 where=None) -> DataFrame:
+    """Valid behaviour records, one per ``seq``, narrowed to ``columns``."""
+    return behavior_records(read_table(spark, tables_dir, "behavior_log"), columns, where)
+
+
+def load_page_views(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Page-view records with only ``columns`` (plus ``seq``)."""
+    cols = columns if "seq" in columns else ["seq", *columns]
+    return load_records(spark, tables_dir, cols, F.col("behavior") == PAGE_VIEW)
+
+
+def load_view_rows(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Page-view rows where a re-landed copy may repeat; for repeat-insensitive aggregates."""
+    return behavior_rows(read_table(spark, tables_dir, "behavior_log"), columns, F.col("behavior") == PAGE_VIEW)
 
 
 def page_views_of(records: DataFrame) -> DataFrame:
@@ -56,23 +69,31 @@ def item_window_counts_from(records: DataFrame, size_seconds: int = HOT_WINDOW_S
 
 def item_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views of every item in every 1 h window sliding by 5 min."""
-    return item_window_counts_from(load_records(spark, tables_dir))
+    return _item_counts(load_page_views(spark, tables_dir, ["ts", "item_id"]))
+
+
+def _item_counts(views: DataFrame) -> DataFrame:
+    return sliding_counts(views.select("ts", "item_id"), "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS,
+                          ["item_id"], "views")
 
 
 def hot_items_from(records: DataFrame, n: int = TOP_N) -> DataFrame:
-    counts = item_window_counts_from(records)
+    return _rank_items(item_window_counts_from(records), n)
+
+
+def _rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 
 def hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three most-viewed items per 1 h window sliding by 5 min; ties to the smaller id."""
-    return hot_items_from(load_records(spark, tables_dir))
+    return _rank_items(_item_counts(load_page_views(spark, tables_dir, ["ts", "item_id"])))
 
 
 def hot_items_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three items per behaviour text and sliding window."""
-    records = load_records(spark, tables_dir).select("ts", "item_id", "behavior")
+    records = load_records(spark, tables_dir, ["seq", "ts", "item_id", "behavior"]).drop("seq")
     counts = sliding_counts(records, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS,
                             ["behavior", "item_id"], "events")
     ranked = top_n(counts, ["window_end", "behavior"], [F.desc("events"), F.asc("item_id")], TOP_N)
@@ -81,7 +102,7 @@ def hot_items_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three most-viewed categories per sliding window, by each record's own category."""
-    views = page_views_of(load_records(spark, tables_dir)).select("ts", "category_id")
+    views = load_page_views(spark, tables_dir, ["ts", "category_id"]).drop("seq")
     counts = sliding_counts(views, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS, ["category_id"], "views")
     ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("category_id")], TOP_N)
     return ranked.select("window_start", "window_end", "rank", "category_id", "views")
@@ -102,7 +123,7 @@ def late_behavior_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     records earlier in the log (smaller ``seq``).  A window is closed to the
     record once that maximum reaches the window end.
     """
-    records = load_records(spark, tables_dir).select("seq", "ts", "behavior")
+    records = load_records(spark, tables_dir, ["seq", "ts", "behavior"])
     seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], "seq", "_t",
                              "_max_seen", op="max", inclusive=False)
     max_seen = F.timestamp_micros(F.col("_max_seen"))
@@ -121,7 +142,7 @@ def hourly_page_views_from(records: DataFrame) -> DataFrame:
 
 def hourly_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views per UTC clock hour."""
-    return hourly_page_views_from(load_records(spark, tables_dir))
+    return hourly_page_views_from(load_page_views(spark, tables_dir, ["ts", "behavior"]))
 
 
 def hourly_unique_visitors_from(records: DataFrame) -> DataFrame:
@@ -131,7 +152,7 @@ def hourly_unique_visitors_from(records: DataFrame) -> DataFrame:
 
 def hourly_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct page-viewing users per UTC clock hour."""
-    return hourly_unique_visitors_from(load_records(spark, tables_dir))
+    return hourly_unique_visitors_from(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
 
 
 def _hour_slots(records: DataFrame) -> DataFrame:
@@ -153,19 +174,19 @@ def hourly_unique_visitors_bitmap_from(records: DataFrame) -> DataFrame:
 
 def hourly_unique_visitors_bitmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct page-viewing users per hour as occupied slots of a 2^29-bit one-hash bitmap."""
-    return hourly_unique_visitors_bitmap_from(load_records(spark, tables_dir))
+    return hourly_unique_visitors_bitmap_from(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
 
 
 def unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct page-viewing users per hour."""
-    views = page_views_of(load_records(spark, tables_dir)).select("ts", "user_id")
+    views = load_view_rows(spark, tables_dir, ["ts", "user_id"])
     return tumbling_agg(views, "ts", HOUR_SECONDS, [],
                         [approx_distinct(F.col("user_id")).alias("approx_visitors")])
 
 
 def bitmap_undercount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact versus bitmap visitors per hour and the users lost to slot collisions."""
-    slots = _hour_slots(load_records(spark, tables_dir))
+    slots = _hour_slots(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
     exact = slots.groupBy("_h").agg(F.count_distinct("user_id").alias("visitors"))
     bitmap = bitmap_distinct(slots, ["_h"], F.col("slot"), "bitmap_visitors")
     joined = exact.join(bitmap, "_h")
@@ -181,7 +202,7 @@ def running_bitmap_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     with a hash aggregation per (hour, slot); the running count is a blocked
     running sum, so neither a hot hour nor a hot user lands in one task.
     """
-    records = load_records(spark, tables_dir)
+    records = load_page_views(spark, tables_dir, ["ts", "user_id", "behavior"])
     views = page_views_of(records).select(
         "seq", "user_id", "ts",
         F.floor(F.unix_micros("ts") / F.lit(HOUR_SECONDS * 1_000_000)).cast("bigint").alias("_h"))
@@ -198,7 +219,7 @@ def running_bitmap_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_bitmap_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bitmap slot of every distinct user and how many users share that slot."""
-    users = load_records(spark, tables_dir).select("user_id").distinct()
+    users = behavior_rows(read_table(spark, tables_dir, "behavior_log"), ["user_id"]).distinct()
     slotted = users.withColumn("slot", bitmap_slot(F.col("user_id")))
     per_slot = slotted.groupBy("slot").agg(F.count(F.lit(1)).alias("users_in_slot"))
     return slotted.join(per_slot, "slot").select("user_id", "slot", "users_in_slot")
@@ -206,14 +227,14 @@ def user_bitmap_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct page-viewing users and page views per UTC day."""
-    views = page_views_of(load_records(spark, tables_dir))
+    views = load_page_views(spark, tables_dir, ["ts", "user_id"])
     return (views.groupBy(utc_day(F.col("ts")).alias("day"))
             .agg(F.count_distinct("user_id").alias("visitors"), F.count(F.lit(1)).alias("page_views")))
 
 
 def hourly_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct users per UTC hour and exact behaviour text."""
-    records = load_records(spark, tables_dir).select("ts", "behavior", "user_id")
+    records = load_records(spark, tables_dir, ["seq", "ts", "behavior", "user_id"]).drop("seq")
     return tumbling_agg(records, "ts", HOUR_SECONDS, ["behavior"],
                         [F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")],
                         with_end=False)
@@ -221,6 +242,6 @@ def hourly_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views and distinct viewing users per item and UTC day."""
-    views = page_views_of(load_records(spark, tables_dir))
+    views = load_page_views(spark, tables_dir, ["ts", "item_id", "user_id"])
     return (views.groupBy(utc_day(F.col("ts")).alias("day"), "item_id")
             .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors")))

@@ -18,11 +18,13 @@ from panewise.sources.tables import read_table
 
 PAY_WITHIN_SECONDS = 15
 PAID, TIMEOUT = "paid", "timeout"
+EVENT_COLUMNS = ["seq", "order_id", "event_type", "tx_id", "ts"]
 RESULT_COLUMNS = ["order_id", "create_ts", "create_seq", "status", "pay_ts", "pay_seq", "tx_id"]
 
 
-def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_records(read_table(spark, tables_dir, "order_log"))
+def load_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid order records, one per ``seq``, narrowed to ``columns``."""
+    return order_records(read_table(spark, tables_dir, "order_log"), columns)
 
 
 def ingest_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def payment_results_from(records: DataFrame, within_seconds: float = PAY_WITHIN_
 
 def order_payment_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid or timed-out result for every order creation."""
-    return payment_results_from(load_records(spark, tables_dir))
+    return payment_results_from(load_records(spark, tables_dir, EVENT_COLUMNS))
 
 
 def paid_orders(results: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def order_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay records that settle no creation, flagged when the order has a create at all."""
-    records = load_records(spark, tables_dir)
+    records = load_records(spark, tables_dir, EVENT_COLUMNS)
     settled = (payment_results_from(records).where(F.col("pay_seq").isNotNull())
                .select(F.col("pay_seq").alias("seq")).distinct())
     pays = records.where(F.col("event_type") == "pay").select("seq", "order_id", "ts", "tx_id")

@@ -47,52 +47,103 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 # ---------------------------------------------------------------- behaviour
+# A whole valid behaviour line: five comma-separated fields (more are
+# ignored); fields 1-3 and 5 are a signed integer with optional edge
+# characters of code <= 32, field 4 is any text without a comma.
+_EDGE = r"[\x00-\x20]*"
+_INT = rf"{_EDGE}[+-]?[0-9]+{_EDGE}"
+BEHAVIOR_LINE = rf"(?s)^{_INT},{_INT},{_INT},[^,]*,{_INT}(,.*)?$"
+
+
 def parse_behavior_log(raw: DataFrame) -> DataFrame:
     """``user_id,item_id,category_id,behavior,epoch_seconds`` lines.
 
     Fields are split on commas (extra fields ignored) and lose edge characters
-    of code <= 32.  Ids are strict integers in 64-bit range, the category in
-    32-bit range, and the time an epoch second in 0..253402300799.
+    of code <= 32.  Ids are integers in 64-bit range, the category in 32-bit
+    range, and the time an epoch second in 0..253402300799.  The line's shape
+    is checked with one anchored pattern, so numbers are only converted when
+    they are digit strings.
     """
     parts = F.split(F.col("line"), ",", -1)
-    user_text, item_text, cat_text = _field(parts, 0), _field(parts, 1), _field(parts, 2)
-    time_text = _field(parts, 4)
+    shape_ok = F.coalesce(F.col("line").rlike(BEHAVIOR_LINE), F.lit(False))
+
+    def number(i: int, kind: str) -> Column:
+        return F.when(shape_ok, _field(parts, i).try_cast(kind))
+
+    secs = number(4, "bigint")
     parsed = raw.select(
         "seq", "arrival_ts", "line",
-        strict_long(user_text).alias("user_id"),
-        strict_long(item_text).alias("item_id"),
-        strict_int(cat_text).alias("category_id"),
+        number(0, "bigint").alias("user_id"),
+        number(1, "bigint").alias("item_id"),
+        number(2, "int").alias("category_id"),
         _field(parts, 3).alias("behavior"),
-        _epoch_seconds(time_text).alias("_secs"),
-        F.size(parts).alias("_n"),
+        F.when((secs >= 0) & (secs <= MAX_EPOCH_SECOND), secs).alias("_secs"),
+        shape_ok.alias("_shape_ok"),
     )
-    reason = _first_reason([
-        (F.col("line").isNull(), "null line"),
-        (F.col("_n") < 5, "too few fields"),
-        (F.col("user_id").isNull(), "bad user_id"),
-        (F.col("item_id").isNull(), "bad item_id"),
-        (F.col("category_id").isNull(), "bad category_id"),
-        (F.col("_secs").isNull(), "bad time"),
-    ])
+    valid = (F.col("_shape_ok") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+             & F.col("category_id").isNotNull() & F.col("_secs").isNotNull())
     return parsed.select(
         "seq", "arrival_ts", "line", "user_id", "item_id", "category_id", "behavior",
-        F.timestamp_seconds("_secs").alias("ts"), reason.alias("reason"))
+        F.timestamp_seconds("_secs").alias("ts"), valid.alias("valid"))
+
+
+def _behavior_reason(line: Column) -> Column:
+    """Why a behaviour line is rejected (first failing rule)."""
+    parts = F.split(line, ",", -1)
+    return _first_reason([
+        (line.isNull(), "null line"),
+        (F.size(parts) < 5, "too few fields"),
+        (strict_long(_field(parts, 0)).isNull(), "bad user_id"),
+        (strict_long(_field(parts, 1)).isNull(), "bad item_id"),
+        (strict_int(_field(parts, 2)).isNull(), "bad category_id"),
+        (F.lit(True), "bad time"),
+    ])
+
 
+def behavior_records(raw: DataFrame, columns: list[str] | None = None,
+                     where: Column | None = None) -> DataFrame:
+    """Typed behaviour records, one per distinct ``seq`` with a valid line.
+
+    ``columns`` (which must include ``seq``) and ``where`` narrow the output
+    before the one-row-per-``seq`` step, so its shuffle carries only what the
+    caller needs.
+    """
+    return _records(parse_behavior_log(raw), BEHAVIOR_COLUMNS, columns, where)
 
-def behavior_records(raw: DataFrame) -> DataFrame:
-    """Typed behaviour records, one per distinct ``seq`` with a valid line."""
-    valid = parse_behavior_log(raw).where(F.col("reason").isNull()).select(*BEHAVIOR_COLUMNS)
-    return one_per_key(valid, "seq")
+
+def behavior_rows(raw: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
+    """Valid behaviour rows *without* the one-row-per-``seq`` step.
+
+    A re-landed record appears once per copy, so this is only for
+    aggregates that ignore repeats (distinct users, distinct slots); it
+    saves the shuffle of the de-duplication.
+    """
+    kept = parse_behavior_log(raw).where(F.col("valid"))
+    if where is not None:
+        kept = kept.where(where)
+    return kept.select(*columns)
 
 
 def behavior_rejects(raw: DataFrame) -> DataFrame:
-    bad = parse_behavior_log(raw).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return one_per_key(bad, "seq")
+    bad = parse_behavior_log(raw).where(~F.col("valid"))
+    return one_per_key(bad.select("seq", "arrival_ts", "line", _behavior_reason(F.col("line")).alias("reason")),
+                       "seq")
+
+
+def _records(parsed: DataFrame, all_columns: list[str], columns: list[str] | None,
+             where: Column | None) -> DataFrame:
+    columns = list(columns or all_columns)
+    if "seq" not in columns:
+        raise ValueError("record columns must include seq")
+    kept = parsed.where(F.col("valid"))
+    if where is not None:
+        kept = kept.where(where)
+    return one_per_key(kept.select(*columns), "seq")
 
 
 # ---------------------------------------------------------------- access log
-_CLOCK = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_OFFSET = r"^([+-])([0-9]{2})([0-9]{2})$"
+_CLOCK = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_OFFSET = r"^[+-][0-9]{4}$"
 
 
 def parse_access_log(raw: DataFrame) -> DataFrame:
@@ -105,28 +156,27 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
     tokens = F.split(F.col("line"), " ", -1)
     n = F.size(tokens)
     clock, offset = F.get(tokens, 3), F.get(tokens, 4)
+    clock_ok = F.coalesce(clock.rlike(_CLOCK), F.lit(False))
 
-    def clock_part(i: int) -> Column:
-        return F.regexp_extract(clock, _CLOCK, i).try_cast("int")
+    def clock_part(start: int, length: int) -> Column:
+        return F.substring(clock, start, length).try_cast("int")
 
-    clock_ok = F.coalesce(clock.rlike(_CLOCK), F.lit(False))
     local = F.when(
-        clock_ok & (clock_part(6) <= 59),
-        F.try_make_timestamp(clock_part(3), clock_part(2), clock_part(1),
-                             clock_part(4), clock_part(5), clock_part(6), F.lit("UTC")))
+        clock_ok & (clock_part(18, 2) <= 59),
+        F.try_make_timestamp(clock_part(7, 4), clock_part(4, 2), clock_part(1, 2),
+                             clock_part(12, 2), clock_part(15, 2), clock_part(18, 2), F.lit("UTC")))
     offset_ok = F.coalesce(offset.rlike(_OFFSET), F.lit(False))
-    off_sign = F.when(F.regexp_extract(offset, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_secs = off_sign * (F.regexp_extract(offset, _OFFSET, 2).try_cast("int") * 3600
-                           + F.regexp_extract(offset, _OFFSET, 3).try_cast("int") * 60)
-    offset_valid = offset_ok & (F.regexp_extract(offset, _OFFSET, 3).try_cast("int") < 60)
+    off_minutes = F.when(offset_ok, F.substring(offset, 4, 2).try_cast("int"))
+    off_secs = (F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+                * (F.when(offset_ok, F.substring(offset, 2, 2).try_cast("int")) * 3600 + off_minutes * 60))
+    offset_valid = offset_ok & (off_minutes < 60)
     method = F.get(tokens, n - 2)
     url = F.get(tokens, n - 1)
     parsed = raw.select(
         "seq", "arrival_ts", "line",
         F.get(tokens, 0).alias("ip"),
         F.get(tokens, 1).alias("user_id"),
-        F.when(offset_valid & local.isNotNull(),
-               F.timestamp_micros(F.unix_micros(local) - off_secs.cast("bigint") * 1_000_000)).alias("ts"),
+        F.when(offset_valid, F.timestamp_micros(F.unix_micros(local) - off_secs.cast("bigint") * 1_000_000)).alias("ts"),
         method.alias("method"),
         url.alias("url"),
         n.alias("_n"),
@@ -141,12 +191,11 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
         (~F.coalesce(F.col("method").rlike("^[A-Za-z]+$"), F.lit(False)), "bad method"),
         (~F.coalesce(F.col("url").startswith("/"), F.lit(False)), "bad url"),
     ])
-    return parsed.select(*ACCESS_COLUMNS, "line", reason.alias("reason"))
+    return parsed.select(*ACCESS_COLUMNS, "line", reason.alias("reason"), reason.isNull().alias("valid"))
 
 
-def access_records(raw: DataFrame) -> DataFrame:
-    valid = parse_access_log(raw).where(F.col("reason").isNull()).select(*ACCESS_COLUMNS)
-    return one_per_key(valid, "seq")
+def access_records(raw: DataFrame, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    return _records(parse_access_log(raw), ACCESS_COLUMNS, columns, where)
 
 
 def access_rejects(raw: DataFrame) -> DataFrame:
@@ -155,6 +204,9 @@ def access_rejects(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- order log
+ORDER_LINE = rf"(?s)^{_INT},[^,]*,[^,]*,{_INT}(,.*)?$"
+
+
 def parse_order_log(raw: DataFrame) -> DataFrame:
     """``order_id,event_type,tx_id,epoch_seconds`` lines.
 
@@ -162,30 +214,35 @@ def parse_order_log(raw: DataFrame) -> DataFrame:
     stripped; an empty ``tx_id`` stays the empty string.
     """
     parts = F.split(F.col("line"), ",", -1)
+    shape_ok = F.coalesce(F.col("line").rlike(ORDER_LINE), F.lit(False))
+    secs = F.when(shape_ok, _field(parts, 3).try_cast("bigint"))
     parsed = raw.select(
         "seq", "arrival_ts", "line",
-        strict_long(_field(parts, 0)).alias("order_id"),
+        F.when(shape_ok, _field(parts, 0).try_cast("bigint")).alias("order_id"),
         _field(parts, 1).alias("event_type"),
         _field(parts, 2).alias("tx_id"),
-        _epoch_seconds(_field(parts, 3)).alias("_secs"),
-        F.size(parts).alias("_n"),
+        F.when((secs >= 0) & (secs <= MAX_EPOCH_SECOND), secs).alias("_secs"),
     )
-    reason = _first_reason([
-        (F.col("line").isNull(), "null line"),
-        (F.col("_n") < 4, "too few fields"),
-        (F.col("order_id").isNull(), "bad order_id"),
-        (F.col("_secs").isNull(), "bad time"),
-    ])
+    valid = F.col("order_id").isNotNull() & F.col("_secs").isNotNull()
     return parsed.select(
         "seq", "arrival_ts", "line", "order_id", "event_type", "tx_id",
-        F.timestamp_seconds("_secs").alias("ts"), reason.alias("reason"))
+        F.timestamp_seconds("_secs").alias("ts"), valid.alias("valid"))
 
 
-def order_records(raw: DataFrame) -> DataFrame:
-    valid = parse_order_log(raw).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
-    return one_per_key(valid, "seq")
+def _order_reason(line: Column) -> Column:
+    parts = F.split(line, ",", -1)
+    return _first_reason([
+        (line.isNull(), "null line"),
+        (F.size(parts) < 4, "too few fields"),
+        (strict_long(_field(parts, 0)).isNull(), "bad order_id"),
+        (F.lit(True), "bad time"),
+    ])
+
+
+def order_records(raw: DataFrame, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    return _records(parse_order_log(raw), ORDER_COLUMNS, columns, where)
 
 
 def order_rejects(raw: DataFrame) -> DataFrame:
-    bad = parse_order_log(raw).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return one_per_key(bad, "seq")
+    bad = parse_order_log(raw).where(~F.col("valid"))
+    return one_per_key(bad.select("seq", "arrival_ts", "line", _order_reason(F.col("line")).alias("reason")), "seq")
