@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing characters with code 32 or below: space, tab, CR, LF and
-# the other control characters.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters stripped from field edges: every code point from 0 to 32
+# (space, tab, CR, LF and the other control characters).
+EDGE_CHARACTERS = "".join(chr(code) for code in range(33))
 # An optional sign followed by ASCII digits only.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def strip_control(col: Column) -> Column:
     """Remove leading and trailing characters of code 32 or below."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.btrim(col, F.lit(EDGE_CHARACTERS))
 
 
 def is_strict_integer(col: Column) -> Column:

@@ -87,6 +87,29 @@ def parse_behavior_log(raw: DataFrame) -> DataFrame:
         F.timestamp_seconds("_secs").alias("ts"), valid.alias("valid"))
 
 
+def valid_behavior_rows(raw: DataFrame) -> DataFrame:
+    """The valid behaviour lines, typed, each copy of a record kept.
+
+    Filtering on the line pattern first lets the numeric conversions that
+    follow skip their own shape checks, so a filter over them stays cheap
+    after Spark inlines the projection into it.
+    """
+    parts = F.split(F.col("line"), ",", -1)
+    shaped = raw.where(F.col("line").rlike(BEHAVIOR_LINE))
+    secs = _field(parts, 4).try_cast("bigint")
+    typed = shaped.select(
+        "seq", "arrival_ts",
+        _field(parts, 0).try_cast("bigint").alias("user_id"),
+        _field(parts, 1).try_cast("bigint").alias("item_id"),
+        _field(parts, 2).try_cast("int").alias("category_id"),
+        _field(parts, 3).alias("behavior"),
+        secs.alias("_secs"))
+    kept = typed.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+                       & F.col("category_id").isNotNull()
+                       & (F.col("_secs") >= 0) & (F.col("_secs") <= MAX_EPOCH_SECOND))
+    return kept.select(*BEHAVIOR_COLUMNS[:-1], F.timestamp_seconds("_secs").alias("ts"))
+
+
 def _behavior_reason(line: Column) -> Column:
     """Why a behaviour line is rejected (first failing rule)."""
     parts = F.split(line, ",", -1)
@@ -108,7 +131,7 @@ def behavior_records(raw: DataFrame, columns: list[str] | None = None,
     before the one-row-per-``seq`` step, so its shuffle carries only what the
     caller needs.
     """
-    return _records(parse_behavior_log(raw), BEHAVIOR_COLUMNS, columns, where)
+    return _records(valid_behavior_rows(raw), BEHAVIOR_COLUMNS, columns, where, checked=True)
 
 
 def behavior_rows(raw: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
@@ -118,7 +141,7 @@ def behavior_rows(raw: DataFrame, columns: list[str], where: Column | None = Non
     aggregates that ignore repeats (distinct users, distinct slots); it
     saves the shuffle of the de-duplication.
     """
-    kept = parse_behavior_log(raw).where(F.col("valid"))
+    kept = valid_behavior_rows(raw)
     if where is not None:
         kept = kept.where(where)
     return kept.select(*columns)
@@ -131,11 +154,11 @@ def behavior_rejects(raw: DataFrame) -> DataFrame:
 
 
 def _records(parsed: DataFrame, all_columns: list[str], columns: list[str] | None,
-             where: Column | None) -> DataFrame:
+             where: Column | None, checked: bool = False) -> DataFrame:
     columns = list(columns or all_columns)
     if "seq" not in columns:
         raise ValueError("record columns must include seq")
-    kept = parsed.where(F.col("valid"))
+    kept = parsed if checked else parsed.where(F.col("valid"))
     if where is not None:
         kept = kept.where(where)
     return one_per_key(kept.select(*columns), "seq")
