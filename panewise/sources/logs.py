@@ -269,3 +269,15 @@ def order_records(raw: DataFrame, columns: list[str] | None = None, where: Colum
 def order_rejects(raw: DataFrame) -> DataFrame:
     bad = parse_order_log(raw).where(~F.col("valid"))
     return one_per_key(bad.select("seq", "arrival_ts", "line", _order_reason(F.col("line")).alias("reason")), "seq")
+
+
+def rejects_of(parsed: DataFrame, log_name: str) -> DataFrame:
+    """The invalid rows of a parsed log with the stored line and a reason."""
+    bad = parsed.where(~F.col("valid"))
+    if log_name == "behavior_log":
+        reason = _behavior_reason(F.col("line"))
+    elif log_name == "order_log":
+        reason = _order_reason(F.col("line"))
+    else:
+        reason = F.col("reason")
+    return bad.select("seq", "arrival_ts", "line", reason.alias("reason"))
