@@ -59,19 +59,33 @@ def sliding_counts(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
     ``start`` is any multiple of ``slide`` since the epoch, so each row is in
     ``size / slide`` windows; windows without rows give no output.  Returns
     ``window_start, window_end, *keys, <count_name>``.
+
+    Three steps, each bounded per task:
+
+    1. count rows per (pane, key) - a hash aggregation with a map-side
+       partial phase;
+    2. move the pane counts so that one key's panes of one window-length
+       block sit in the same task (a block holds at most ``size / slide``
+       pane rows, so a hot key is spread over its blocks);
+    3. fan every pane out to its windows and sum per (window, key): the
+       map-side partial sum merges all panes of a block, so at most about
+       two partial rows per window and key cross the final shuffle.
     """
     if size_seconds % slide_seconds != 0:
         return _native_sliding_counts(df, ts_col, size_seconds, slide_seconds, keys, count_name)
     per_window = size_seconds // slide_seconds
     panes = (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_pane"), *keys)
              .agg(F.count(F.lit(1)).alias("_n")))
-    fanned = panes.select(
-        F.explode(F.sequence(F.col("_pane") - F.lit(per_window - 1), F.col("_pane"))).alias("_w"),
+    block = F.floor(F.col("_pane") / F.lit(per_window)).cast("bigint")
+    blocked = panes.withColumn("_block", block).repartition(*[F.col(k) for k in keys], F.col("_block"))
+    fanned = blocked.select(
+        F.explode(F.sequence(F.col("_pane"), F.col("_pane") + F.lit(per_window - 1))).alias("_w"),
         *keys, "_n")
     windows = fanned.groupBy("_w", *keys).agg(F.sum("_n").alias(count_name))
+    # _w indexes windows by their last pane: window = [_w - per_window + 1, _w] in panes.
     return windows.select(
-        _bound(F.col("_w"), slide_seconds).alias("window_start"),
-        _bound(F.col("_w"), slide_seconds, size_seconds).alias("window_end"),
+        _bound(F.col("_w") - F.lit(per_window - 1), slide_seconds).alias("window_start"),
+        _bound(F.col("_w") + F.lit(1), slide_seconds).alias("window_end"),
         *keys, count_name)
 
 

@@ -33,8 +33,18 @@ class BatchFolderTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path}/batch={batch_id}")
+
+    def exists(self, spark: SparkSession) -> bool:
+        return _exists(spark, self.path)
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """All batch folders, with the ``batch`` column kept."""
+        return spark.read.parquet(self.path)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         if not _exists(spark, self.path):
@@ -109,3 +119,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def folder(root: str, *names: str) -> str:
     return os.path.join(root, *names)
+
+
+def start_console(df: DataFrame, label: str | None = None, mode: str = "append", checkpoint_path: str | None = None):
+    """Print a stream's results, optionally tagged with a label column."""
+    out = df.select(F.lit(label).alias("label"), "*") if label else df
+    writer = out.writeStream.format("console").outputMode(mode).option("truncate", "false")
+    if checkpoint_path:
+        writer = writer.option("checkpointLocation", checkpoint_path)
+    return writer.start()

@@ -271,3 +271,12 @@ def test_daily_cap_positions(spark):
     assert sorted((w["user_id"], w["clicks"]) for w in warnings) == [(2, 103), (3, 101), (3, 101)]
     w2 = [w for w in warnings if w["user_id"] == 2][0]
     assert w2["warned_seq"] == 201
+
+
+def test_kafka_records_become_log_rows(spark):
+    from panewise.sources.kafka import as_log_rows
+    # Made-up broker records for the test.
+    rows = [(b"1,2,3,pv,100", 0, 5, ARRIVAL), (b"x", 3, 7, ARRIVAL)]
+    records = spark.createDataFrame(rows, "value binary, partition int, offset bigint, timestamp timestamp")
+    got = {r["seq"]: r["line"] for r in as_log_rows(records).collect()}
+    assert got == {5: "1,2,3,pv,100", (3 << 48) + 7: "x"}
