@@ -11,10 +11,11 @@ The rule is a sequential automaton, but a user's history splits into
 independent episodes: before an event whose predecessor is not a failure
 and whose last earlier failure is more than ``delay`` ago, every timer has
 fired and ``n`` is 0.  Episodes are found with window functions; each one
-is replayed by a pandas function.  Consecutive episodes of a user are
-handed over together, up to ``episodes_per_call`` at a time, so the cost of
-a Python call is shared by many short episodes while a long history is still
-split into bounded pieces.
+is replayed in Python.  Consecutive episodes of a user form pieces of up to
+``episodes_per_call`` episodes; pieces are hash-partitioned, sorted within
+their partition, and replayed by ``mapInPandas`` one Arrow batch at a time,
+carrying the automaton across batches, so the Python cost is per row, not
+per group, and a long history is still split into bounded pieces.
 """
 
 from __future__ import annotations
@@ -32,38 +33,59 @@ WARNING_SCHEMA = "user_id long, warned_at_us long, failures long"
 
 
 def _replay(threshold: int, delay_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts_us", "seq"], kind="mergesort")
-        user = int(pdf["user_id"].iloc[0])
+    """Replay sorted ``(user_id, piece, ts_us, seq, failed)`` batches of one partition.
+
+    Rows arrive sorted by user, piece and time; the automaton of the current
+    (user, piece) is carried across Arrow batches and restarted at the next
+    key, whose first event always starts an episode.
+    """
+    def run(batches):
+        current = None
         n = 0
         timers: list[int] = []
         pending: set[int] = set()
-        out_t, out_n = [], []
 
-        def fire_until(limit):
+        def fire_until(limit, out_u, out_t, out_n):
             nonlocal n
             while timers and (limit is None or timers[0] < limit):
                 t = heapq.heappop(timers)
                 pending.discard(t)
                 if n > threshold:
+                    out_u.append(current[0])
                     out_t.append(t)
                     out_n.append(n)
                 n = 0
 
-        for ts, failed in zip(pdf["ts_us"].to_numpy(), pdf["failed"].to_numpy()):
-            ts = int(ts)
-            fire_until(ts)
-            if failed:
-                if n > 0:
-                    t = ts + delay_us
-                    if t not in pending:
-                        pending.add(t)
-                        heapq.heappush(timers, t)
-                n += 1
-            else:
-                n = 0
-        fire_until(None)
-        return pd.DataFrame({"user_id": [user] * len(out_t), "warned_at_us": out_t, "failures": out_n})
+        for pdf in batches:
+            out_u, out_t, out_n = [], [], []
+            users = pdf["user_id"].to_numpy()
+            pieces = pdf["piece"].to_numpy()
+            times = pdf["ts_us"].to_numpy()
+            fails = pdf["failed"].to_numpy()
+            for i in range(len(pdf)):
+                key = (int(users[i]), int(pieces[i]))
+                if key != current:
+                    if current is not None:
+                        fire_until(None, out_u, out_t, out_n)
+                    current, n = key, 0
+                    timers.clear()
+                    pending.clear()
+                ts = int(times[i])
+                fire_until(ts, out_u, out_t, out_n)
+                if fails[i]:
+                    if n > 0:
+                        t = ts + delay_us
+                        if t not in pending:
+                            pending.add(t)
+                            heapq.heappush(timers, t)
+                    n += 1
+                else:
+                    n = 0
+            yield pd.DataFrame({"user_id": out_u, "warned_at_us": out_t, "failures": out_n}, dtype="int64")
+        if current is not None:
+            out_u, out_t, out_n = [], [], []
+            fire_until(None, out_u, out_t, out_n)
+            yield pd.DataFrame({"user_id": out_u, "warned_at_us": out_t, "failures": out_n}, dtype="int64")
     return run
 
 
@@ -84,5 +106,7 @@ def counter_timer_warnings(events: DataFrame, user_col: str, ts_col: str, seq_co
         "episode", F.sum("_cut").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = episodes.select("user_id", (F.col("episode") / episodes_per_call).cast("bigint").alias("piece"),
                              "ts_us", "seq", "failed")
-    warnings = pieces.groupBy("user_id", "piece").applyInPandas(_replay(threshold, delay_us), WARNING_SCHEMA)
+    ordered_pieces = (pieces.repartition("user_id", "piece")
+                      .sortWithinPartitions("user_id", "piece", "ts_us", "seq"))
+    warnings = ordered_pieces.mapInPandas(_replay(threshold, delay_us), WARNING_SCHEMA)
     return warnings.select("user_id", F.timestamp_micros("warned_at_us").alias("warned_at"), "failures")
