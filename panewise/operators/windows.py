@@ -12,7 +12,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.time import MICROS_PER_SECOND
@@ -57,36 +57,62 @@ def sliding_counts(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
     """Rows per sliding window ``[start, start + size)`` and key.
 
     ``start`` is any multiple of ``slide`` since the epoch, so each row is in
-    ``size / slide`` windows; windows without rows give no output.  Returns
-    ``window_start, window_end, *keys, <count_name>``.
+    ``k = size / slide`` windows; windows without rows give no output.
+    Returns ``window_start, window_end, *keys, <count_name>``.
 
-    Three steps, each bounded per task:
+    Windows are indexed by their last pane (a pane is one slide long):
 
-    1. count rows per (pane, key) - a hash aggregation with a map-side
+    1. rows are counted per (pane, key) - a hash aggregation with a map-side
        partial phase;
-    2. move the pane counts so that one key's panes of one window-length
-       block sit in the same task (a block holds at most ``size / slide``
-       pane rows, so a hot key is spread over its blocks);
-    3. fan every pane out to its windows and sum per (window, key): the
-       map-side partial sum merges all panes of a block, so at most about
-       two partial rows per window and key cross the final shuffle.
+    2. pane counts are grouped into blocks of ``k`` panes per key, and each
+       block also receives the previous block's panes; a block therefore
+       holds at most ``3k`` rows, so a hot key is spread over its blocks;
+    3. in each block the window ends that can hold rows form at most two
+       ranges (up to ``k - 1`` panes past the previous block's last pane,
+       and from the block's first pane to its end);
+    4. a window's count is the difference of two running sums over the pane
+       index - up to its end, and up to ``k`` panes before - which Spark
+       computes incrementally in one sorted pass per block.
+
+    Work per block is linear in ``k`` rather than ``k`` per pane, and no row
+    is copied into ``k`` windows.
     """
     if size_seconds % slide_seconds != 0:
         return _native_sliding_counts(df, ts_col, size_seconds, slide_seconds, keys, count_name)
-    per_window = size_seconds // slide_seconds
-    panes = (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_pane"), *keys)
+    k = size_seconds // slide_seconds
+    panes = (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_idx"), *keys)
              .agg(F.count(F.lit(1)).alias("_n")))
-    block = F.floor(F.col("_pane") / F.lit(per_window)).cast("bigint")
-    blocked = panes.withColumn("_block", block).repartition(*[F.col(k) for k in keys], F.col("_block"))
-    fanned = blocked.select(
-        F.explode(F.sequence(F.col("_pane"), F.col("_pane") + F.lit(per_window - 1))).alias("_w"),
-        *keys, "_n")
-    windows = fanned.groupBy("_w", *keys).agg(F.sum("_n").alias(count_name))
-    # _w indexes windows by their last pane: window = [_w - per_window + 1, _w] in panes.
-    return windows.select(
-        _bound(F.col("_w") - F.lit(per_window - 1), slide_seconds).alias("window_start"),
-        _bound(F.col("_w") + F.lit(1), slide_seconds).alias("window_end"),
-        *keys, count_name)
+    block = F.floor(F.col("_idx") / F.lit(k)).cast("bigint")
+    own = panes.withColumn("_block", block).withColumn("_prev", F.lit(False))
+    carried = panes.withColumn("_block", block + 1).withColumn("_prev", F.lit(True))
+    placed = own.unionByName(carried).repartition(*[F.col(c) for c in keys], F.col("_block"))
+
+    spans = placed.groupBy(*keys, "_block").agg(
+        F.min(F.when(~F.col("_prev"), F.col("_idx"))).alias("_first_own"),
+        F.max(F.when(F.col("_prev"), F.col("_idx"))).alias("_last_prev"))
+    first_end = F.col("_block") * F.lit(k)
+    last_end = first_end + F.lit(k - 1)
+    empty = F.array().cast("array<bigint>")
+    # sequence() counts down when start > stop, so empty ranges are explicit.
+    prev_reach_end = F.col("_last_prev") + F.lit(k - 1)
+    reach_of_prev = F.when(prev_reach_end >= first_end,
+                           F.sequence(first_end, prev_reach_end)).otherwise(empty)
+    from_own = F.when(F.col("_first_own").isNotNull(),
+                      F.sequence(F.col("_first_own"), last_end)).otherwise(empty)
+    ends = spans.select(*keys, "_block", F.explode(F.array_union(reach_of_prev, from_own)).alias("_idx"),
+                        F.lit(0).cast("bigint").alias("_n"), F.lit(True).alias("_end"))
+    pane_rows = placed.select(*keys, "_block", "_idx", "_n", F.lit(False).alias("_end"))
+
+    ordered = Window.partitionBy(*keys, "_block").orderBy("_idx")
+    upto = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
+    before = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, -k))
+    summed = (ends.unionByName(pane_rows)
+              .withColumn("_count", upto - F.coalesce(before, F.lit(0)))
+              .where(F.col("_end") & (F.col("_count") > 0)))
+    return summed.select(
+        _bound(F.col("_idx") - F.lit(k - 1), slide_seconds).alias("window_start"),
+        _bound(F.col("_idx") + F.lit(1), slide_seconds).alias("window_end"),
+        *keys, F.col("_count").cast("bigint").alias(count_name))
 
 
 def _native_sliding_counts(df, ts_col, size_seconds, slide_seconds, keys, count_name):

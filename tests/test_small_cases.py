@@ -280,3 +280,30 @@ def test_kafka_records_become_log_rows(spark):
     records = spark.createDataFrame(rows, "value binary, partition int, offset bigint, timestamp timestamp")
     got = {r["seq"]: r["line"] for r in as_log_rows(records).collect()}
     assert got == {5: "1,2,3,pv,100", (3 << 48) + 7: "x"}
+
+
+def _brute_sliding(rows, size, slide):
+    """Every (window end, key) count by direct enumeration of window starts."""
+    out = {}
+    for key, sec in rows:
+        start = (sec // slide) * slide
+        while start > sec - size:
+            end = start + size
+            out[(end, key)] = out.get((end, key), 0) + 1
+            start -= slide
+    return out
+
+
+def test_sliding_counts_match_brute_force(spark):
+    from panewise.operators.windows import sliding_counts
+    rng = random.Random(11)
+    rows = []
+    for key in ["a", "b", None]:
+        for _ in range(rng.randrange(20, 60)):
+            rows.append((key, rng.choice([rng.randrange(0, 20_000), 3600 * rng.randrange(0, 5),
+                                          3600 * rng.randrange(1, 5) - 1])))
+    df = spark.createDataFrame([(k, EPOCH + dt.timedelta(seconds=s)) for k, s in rows], "k string, ts timestamp")
+    for size, slide in [(3600, 300), (600, 5), (60, 60), (100, 30)]:
+        got = {(int((r["window_end"] - EPOCH).total_seconds()), r["k"]): r["n"]
+               for r in sliding_counts(df, "ts", size, slide, ["k"], "n").collect()}
+        assert got == _brute_sliding(rows, size, slide)
