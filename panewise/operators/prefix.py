@@ -32,19 +32,23 @@ _OPS = {"max": F.max, "sum": F.sum}
 
 
 def block_ids(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-              out_col: str = "_block") -> DataFrame:
+              out_col: str = "_block", bounds_source: DataFrame | None = None) -> DataFrame:
     """Add a block id that is non-decreasing in ``order_col``.
 
     Rows with equal ``order_col`` always share a block.  The block bounds are
-    approximate quantiles of ``order_col``; only their list (one number per
-    block) reaches the Spark driver.
+    approximate quantiles of ``order_col``, taken from ``bounds_source`` when
+    given (for example the raw table's key column, which is cheaper to scan
+    than the prepared rows); only their list (one number per block) reaches
+    the Spark driver.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
+    source = (bounds_source if bounds_source is not None else df).select(order_col)
+    stats = source.agg(F.count(F.lit(1)).alias("n")).first()
     blocks = max(1, math.ceil((stats["n"] or 0) / rows_per_block))
     if blocks <= 1:
         return df.withColumn(out_col, F.lit(0).cast("int"))
     fractions = [i / blocks for i in range(1, blocks)]
-    bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000).alias("q")).first()["q"]
+    bounds = source.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
+                        .alias("q")).first()["q"]
     splits = [float("-inf")]
     for b in bounds:
         if b > splits[-1]:
@@ -57,7 +61,8 @@ def block_ids(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_
 
 def running_aggregate(df: DataFrame, partition_cols: list[str], order_col: str, value_col: str,
                       out_col: str, op: str = "max", inclusive: bool = True,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      bounds_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = op(value) over rows of the same partition whose
     ``order_col`` is smaller (``inclusive``: smaller or equal).
 
@@ -65,7 +70,7 @@ def running_aggregate(df: DataFrame, partition_cols: list[str], order_col: str,
     NULL (``max``) or 0 (``sum``).
     """
     agg = _OPS[op]
-    blocked = block_ids(df, order_col, rows_per_block)
+    blocked = block_ids(df, order_col, rows_per_block, bounds_source=bounds_source)
     keys = [*partition_cols, "_block"]
 
     per_block = blocked.groupBy(*keys).agg(agg(value_col).alias("_block_value"))

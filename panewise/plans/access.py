@@ -91,7 +91,8 @@ def late_access_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = load_records(spark, tables_dir, ["seq", "ts"])
     seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], "seq", "_t",
-                             "_max_seen", op="max", inclusive=False)
+                             "_max_seen", op="max", inclusive=False,
+                             bounds_source=read_table(spark, tables_dir, "access_log"))
     max_seen = F.timestamp_micros(F.col("_max_seen"))
     out = (seen.where(F.col("_max_seen").isNotNull())
            .select("seq", "ts", max_seen.alias("max_seen_ts"),

@@ -125,7 +125,8 @@ def late_behavior_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = load_records(spark, tables_dir, ["seq", "ts", "behavior"])
     seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], "seq", "_t",
-                             "_max_seen", op="max", inclusive=False)
+                             "_max_seen", op="max", inclusive=False,
+                             bounds_source=read_table(spark, tables_dir, "behavior_log"))
     max_seen = F.timestamp_micros(F.col("_max_seen"))
     out = (seen.where((F.col("behavior") == PAGE_VIEW) & F.col("_max_seen").isNotNull())
            .select("seq", "ts", max_seen.alias("max_seen_ts"),
@@ -211,7 +212,8 @@ def running_bitmap_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("_h", "seq", F.lit(None).cast("bigint").alias("user_id"), F.lit(1).alias("_inc")))
     marks = views.select("_h", "seq", "user_id", F.lit(0).alias("_inc"))
     running = running_aggregate(marks.unionByName(firsts), ["_h"], "seq", "_inc", "_count",
-                                op="sum", inclusive=True)
+                                op="sum", inclusive=True,
+                                bounds_source=read_table(spark, tables_dir, "behavior_log"))
     return (running.where(F.col("_inc") == 0)
             .select("seq", *_hour_bounds(with_end=False), "user_id",
                     F.col("_count").cast("bigint").alias("running_bitmap_visitors")))

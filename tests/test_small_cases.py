@@ -307,3 +307,21 @@ def test_sliding_counts_match_brute_force(spark):
         got = {(int((r["window_end"] - EPOCH).total_seconds()), r["k"]): r["n"]
                for r in sliding_counts(df, "ts", size, slide, ["k"], "n").collect()}
         assert got == _brute_sliding(rows, size, slide)
+
+
+def test_running_aggregate_blocks_match_plain_scan(spark):
+    from panewise.operators.prefix import running_aggregate
+    rng = random.Random(5)
+    rows = [(seq, rng.choice(["x", "y"]), rng.randrange(0, 1000)) for seq in rng.sample(range(10_000), 400)]
+    df = spark.createDataFrame(rows, "seq bigint, part string, v bigint")
+    # Tiny blocks force many blocks, so carries between blocks are exercised.
+    got = {r["seq"]: (r["m"], r["s"]) for r in
+           running_aggregate(running_aggregate(df, [], "seq", "v", "m", op="max", inclusive=False,
+                                               rows_per_block=37),
+                             ["part"], "seq", "v", "s", op="sum", rows_per_block=29).collect()}
+    ordered = sorted(rows)
+    best, sums = None, {}
+    for seq, part, v in ordered:
+        sums[part] = sums.get(part, 0) + v
+        assert got[seq] == (best, sums[part])
+        best = v if best is None else max(best, v)
