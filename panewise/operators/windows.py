@@ -82,32 +82,38 @@ def sliding_counts(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
     k = size_seconds // slide_seconds
     panes = (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_idx"), *keys)
              .agg(F.count(F.lit(1)).alias("_n")))
-    block = F.floor(F.col("_idx") / F.lit(k)).cast("bigint")
-    own = panes.withColumn("_block", block).withColumn("_prev", F.lit(False))
-    carried = panes.withColumn("_block", block + 1).withColumn("_prev", F.lit(True))
-    placed = own.unionByName(carried).repartition(*[F.col(c) for c in keys], F.col("_block"))
-
-    spans = placed.groupBy(*keys, "_block").agg(
-        F.min(F.when(~F.col("_prev"), F.col("_idx"))).alias("_first_own"),
-        F.max(F.when(F.col("_prev"), F.col("_idx"))).alias("_last_prev"))
+    # Each pane goes to its own block and, marked, to the next one.
+    own_block = F.floor(F.col("_idx") / F.lit(k)).cast("bigint")
+    placements = F.array(F.struct(own_block.alias("b"), F.lit(False).alias("prev")),
+                         F.struct((own_block + 1).alias("b"), F.lit(True).alias("prev")))
+    placed = (panes.select(*keys, "_idx", "_n", F.explode(placements).alias("_at"))
+              .select(*keys, "_idx", "_n", F.col("_at.b").alias("_block"), F.col("_at.prev").alias("_prev"))
+              .repartition(*[F.col(c) for c in keys], F.col("_block")))
+
+    group = Window.partitionBy(*keys, "_block")
+    placed = (placed.withColumn("_first_own", F.min(F.when(~F.col("_prev"), F.col("_idx"))).over(group))
+              .withColumn("_last_prev", F.max(F.when(F.col("_prev"), F.col("_idx"))).over(group))
+              .withColumn("_leader", F.row_number().over(group.orderBy("_idx", "_prev")) == 1))
+    first_own, last_prev, leader = F.col("_first_own"), F.col("_last_prev"), F.col("_leader")
     first_end = F.col("_block") * F.lit(k)
     last_end = first_end + F.lit(k - 1)
-    empty = F.array().cast("array<bigint>")
     # sequence() counts down when start > stop, so empty ranges are explicit.
-    prev_reach_end = F.col("_last_prev") + F.lit(k - 1)
-    reach_of_prev = F.when(prev_reach_end >= first_end,
-                           F.sequence(first_end, prev_reach_end)).otherwise(empty)
-    from_own = F.when(F.col("_first_own").isNotNull(),
-                      F.sequence(F.col("_first_own"), last_end)).otherwise(empty)
-    ends = spans.select(*keys, "_block", F.explode(F.array_union(reach_of_prev, from_own)).alias("_idx"),
-                        F.lit(0).cast("bigint").alias("_n"), F.lit(True).alias("_end"))
-    pane_rows = placed.select(*keys, "_block", "_idx", "_n", F.lit(False).alias("_end"))
-
-    ordered = Window.partitionBy(*keys, "_block").orderBy("_idx")
+    prev_reach_end = last_prev + F.lit(k - 1)
+    empty = F.array().cast("array<bigint>")
+    reach_of_prev = F.when(prev_reach_end >= first_end, F.sequence(first_end, prev_reach_end)).otherwise(empty)
+    from_own = F.when(first_own.isNotNull(), F.sequence(first_own, last_end)).otherwise(empty)
+    end_idx = F.when(leader, F.array_union(reach_of_prev, from_own)).otherwise(empty)
+    as_row = F.struct(F.col("_idx").alias("i"), F.col("_n").alias("n"), F.lit(False).alias("end"))
+    end_rows = F.transform(end_idx, lambda e: F.struct(e.alias("i"), F.lit(0).cast("bigint").alias("n"),
+                                                          F.lit(True).alias("end")))
+    rows = (placed.select(*keys, "_block", F.explode(F.concat(F.array(as_row), end_rows)).alias("_r"))
+            .select(*keys, "_block", F.col("_r.i").alias("_idx"), F.col("_r.n").alias("_n"),
+                    F.col("_r.end").alias("_end")))
+
+    ordered = group.orderBy("_idx")
     upto = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
     before = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, -k))
-    summed = (ends.unionByName(pane_rows)
-              .withColumn("_count", upto - F.coalesce(before, F.lit(0)))
+    summed = (rows.withColumn("_count", upto - F.coalesce(before, F.lit(0)))
               .where(F.col("_end") & (F.col("_count") > 0)))
     return summed.select(
         _bound(F.col("_idx") - F.lit(k - 1), slide_seconds).alias("window_start"),
