@@ -15,6 +15,9 @@ quantiles, a bounded list of numbers), and:
    the carry table has one row per block, and adaptive execution broadcasts
    it when its runtime size is small.
 
+The blocked input is checkpointed (to ``spark.checkpoint.dir``) because
+both the block totals and the in-block scan read it.
+
 Only ``max`` and ``sum`` are offered, the two associative aggregates the
 jobs need.
 """
@@ -27,6 +30,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panewise.session import checkpoint_root
+
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 _OPS = {"max": F.max, "sum": F.sum}
 
@@ -71,6 +76,10 @@ def running_aggregate(df: DataFrame, partition_cols: list[str], order_col: str,
     """
     agg = _OPS[op]
     blocked = block_ids(df, order_col, rows_per_block, bounds_source=bounds_source)
+    # The blocked rows feed both the block totals and the in-block scan; a
+    # checkpoint in the shared checkpoint folder computes them once.
+    checkpoint_root(df.sparkSession)
+    blocked = blocked.checkpoint(eager=True)
     keys = [*partition_cols, "_block"]
 
     per_block = blocked.groupBy(*keys).agg(agg(value_col).alias("_block_value"))

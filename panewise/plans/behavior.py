@@ -186,12 +186,20 @@ def unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bitmap_undercount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact versus bitmap visitors per hour and the users lost to slot collisions."""
+    """Exact versus bitmap visitors per hour and the users lost to slot collisions.
+
+    A user always falls in the same bitmap bucket, so distinct users per
+    (hour, bucket) add up to the hour's exact visitors; both counts come
+    from one aggregation.
+    """
     slots = _hour_slots(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
-    exact = slots.groupBy("_h").agg(F.count_distinct("user_id").alias("visitors"))
-    bitmap = bitmap_distinct(slots, ["_h"], F.col("slot"), "bitmap_visitors")
-    joined = exact.join(bitmap, "_h")
-    return joined.select(*_hour_bounds(with_end=False), "visitors", "bitmap_visitors",
+    one_based = F.col("slot") + F.lit(1)
+    parts = (slots.groupBy("_h", F.bitmap_bucket_number(one_based).alias("_bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(one_based)).alias("_bits"),
+                  F.count_distinct("user_id").alias("_users")))
+    hourly = parts.groupBy("_h").agg(F.sum("_users").cast("bigint").alias("visitors"),
+                                     F.sum(F.bitmap_count("_bits")).cast("bigint").alias("bitmap_visitors"))
+    return hourly.select(*_hour_bounds(with_end=False), "visitors", "bitmap_visitors",
                          (F.col("visitors") - F.col("bitmap_visitors")).alias("lost"))
 
 
@@ -199,32 +207,29 @@ def running_bitmap_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each page view (in ``seq`` order), the bitmap visitor count of its hour so far.
 
     The count at a record is the number of the hour's slots whose first
-    page view has a ``seq`` at most the record's.  First sightings are found
-    with a hash aggregation per (hour, slot); the running count is a blocked
-    running sum, so neither a hot hour nor a hot user lands in one task.
+    page view has a ``seq`` at most the record's: each record is flagged
+    when it is the first sighting of its (hour, slot), and the flags are
+    summed by a blocked running sum, so no hour lands in one task.
     """
-    records = load_page_views(spark, tables_dir, ["ts", "user_id", "behavior"])
-    views = page_views_of(records).select(
-        "seq", "user_id", "ts",
+    views = load_page_views(spark, tables_dir, ["ts", "user_id"]).select(
+        "seq", "user_id",
         F.floor(F.unix_micros("ts") / F.lit(HOUR_SECONDS * 1_000_000)).cast("bigint").alias("_h"))
-    views = views.withColumn("slot", bitmap_slot(F.col("user_id")))
-    firsts = (views.groupBy("_h", "slot").agg(F.min("seq").alias("seq"))
-              .select("_h", "seq", F.lit(None).cast("bigint").alias("user_id"), F.lit(1).alias("_inc")))
-    marks = views.select("_h", "seq", "user_id", F.lit(0).alias("_inc"))
-    running = running_aggregate(marks.unionByName(firsts), ["_h"], "seq", "_inc", "_count",
-                                op="sum", inclusive=True,
+    slot_group = Window.partitionBy("_h", "_slot")
+    flagged = (views.withColumn("_slot", bitmap_slot(F.col("user_id")))
+               .withColumn("_inc", (F.col("seq") == F.min("seq").over(slot_group)).cast("int"))
+               .drop("_slot"))
+    running = running_aggregate(flagged, ["_h"], "seq", "_inc", "_count", op="sum", inclusive=True,
                                 bounds_source=read_table(spark, tables_dir, "behavior_log"))
-    return (running.where(F.col("_inc") == 0)
-            .select("seq", *_hour_bounds(with_end=False), "user_id",
-                    F.col("_count").cast("bigint").alias("running_bitmap_visitors")))
+    return running.select("seq", *_hour_bounds(with_end=False), "user_id",
+                          F.col("_count").cast("bigint").alias("running_bitmap_visitors"))
 
 
 def user_bitmap_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bitmap slot of every distinct user and how many users share that slot."""
     users = behavior_rows(read_table(spark, tables_dir, "behavior_log"), ["user_id"]).distinct()
     slotted = users.withColumn("slot", bitmap_slot(F.col("user_id")))
-    per_slot = slotted.groupBy("slot").agg(F.count(F.lit(1)).alias("users_in_slot"))
-    return slotted.join(per_slot, "slot").select("user_id", "slot", "users_in_slot")
+    return slotted.select("user_id", "slot",
+                          F.count(F.lit(1)).over(Window.partitionBy("slot")).alias("users_in_slot"))
 
 
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
