@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 def bitmap_distinct(df: DataFrame, group_cols: list[str], slot: Column, out_name: str) -> DataFrame:
     """Number of distinct slots per group, via bitmap buckets (slot is 0-based)."""
-    one_based = slot + F.lit(1)
-    parts = (df.groupBy(*group_cols, F.bitmap_bucket_number(one_based).alias("_bucket"))
+    # Repeated (group, slot) pairs are dropped first by a cheap hash
+    # aggregation; the bitmap aggregate then sees each slot once per group.
+    pairs = df.select(*group_cols, slot.alias("_slot")).distinct()
+    one_based = F.col("_slot") + F.lit(1)
+    parts = (pairs.groupBy(*group_cols, F.bitmap_bucket_number(one_based).alias("_bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(one_based)).alias("_bits")))
     return parts.groupBy(*group_cols).agg(F.sum(F.bitmap_count("_bits")).cast("bigint").alias(out_name))
 

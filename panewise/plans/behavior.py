@@ -189,14 +189,15 @@ def bitmap_undercount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact versus bitmap visitors per hour and the users lost to slot collisions.
 
     A user always falls in the same bitmap bucket, so distinct users per
-    (hour, bucket) add up to the hour's exact visitors; both counts come
-    from one aggregation.
+    (hour, bucket) add up to the hour's exact visitors; after one pass that
+    keeps each (hour, user) once, both counts come from one aggregation.
     """
     slots = _hour_slots(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
+    hour_users = slots.select("_h", "user_id", "slot").distinct()
     one_based = F.col("slot") + F.lit(1)
-    parts = (slots.groupBy("_h", F.bitmap_bucket_number(one_based).alias("_bucket"))
+    parts = (hour_users.groupBy("_h", F.bitmap_bucket_number(one_based).alias("_bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(one_based)).alias("_bits"),
-                  F.count_distinct("user_id").alias("_users")))
+                  F.count(F.lit(1)).alias("_users")))
     hourly = parts.groupBy("_h").agg(F.sum("_users").cast("bigint").alias("visitors"),
                                      F.sum(F.bitmap_count("_bits")).cast("bigint").alias("bitmap_visitors"))
     return hourly.select(*_hour_bounds(with_end=False), "visitors", "bitmap_visitors",

@@ -325,3 +325,18 @@ def test_running_aggregate_blocks_match_plain_scan(spark):
         sums[part] = sums.get(part, 0) + v
         assert got[seq] == (best, sums[part])
         best = v if best is None else max(best, v)
+
+
+def test_bitmap_slot_extremes(spark):
+    from panewise.functions.bitmap import bitmap_slot
+
+    def model(uid):
+        h = 0
+        for ch in str(uid):
+            h = (h * 71 + ord(ch)) % (1 << 29)
+        return h
+
+    ids = [0, 7, 3124, -1, -9223372036854775808, 9223372036854775807, 1000000000000000000]
+    df = spark.createDataFrame([(i,) for i in ids], "u bigint")
+    got = {r["u"]: r["s"] for r in df.select("u", bitmap_slot(df["u"]).alias("s")).collect()}
+    assert got == {i: model(i) for i in ids}
