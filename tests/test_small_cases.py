@@ -29,6 +29,7 @@ def log_frame(spark, lines):
 
 # ------------------------------------------------------------------ parsing
 def test_behavior_parser_routes_every_seq_once(spark):
+    # Made-up behaviour lines, some deliberately malformed.
     lines = [
         (1, "3124,2145332,236,pv,1511658000"),
         (1, "3124,2145332,236,pv,1511658000"),          # re-landed copy: one record
@@ -58,6 +59,7 @@ def test_behavior_parser_routes_every_seq_once(spark):
 
 
 def test_access_parser_honours_offsets_and_rejects(spark):
+    # Made-up web-server lines, some deliberately malformed.
     lines = [
         (1, "10.0.0.1 - - 17/05/2019:10:05:03 +0000 GET /index"),
         (2, "10.0.0.1 alice - 17/05/2019:10:05:03 +0800 get /index?a=1"),
@@ -86,6 +88,7 @@ def test_access_parser_honours_offsets_and_rejects(spark):
 
 
 def test_order_parser_keeps_empty_tx_id(spark):
+    # Made-up order lines, some deliberately malformed.
     lines = [
         (1, "34729,create,,1558430842"),
         (2, " 34729 , pay ,sd76f87d6,1558430844\r"),
@@ -143,6 +146,7 @@ def test_bitmap_collision_counts_once(spark):
 
 # ------------------------------------------------------------------ sequences
 def _logins(spark, rows):
+    # Made-up login events for the tests.
     data = [(seq, user, ip, kind, ts_ms(ms)) for seq, (user, ip, kind, ms) in enumerate(rows)]
     return spark.createDataFrame(data, "seq bigint, user_id bigint, ip string, event_type string, ts timestamp")
 
@@ -235,6 +239,7 @@ def test_pairs_across_bucket_edges(spark):
 
 # ------------------------------------------------------------------ orders and caps
 def test_order_payment_golden(spark):
+    # Made-up order events for the test.
     base = 1581000560
     events = [(1, "create", 0), (2, "create", 1), (2, "pay", 3), (3, "create", 2), (3, "pay", 4),
               (4, "create", 5), (4, "pay", 6), (5, "create", 1000), (6, "create", 0), (6, "pay", 15),
@@ -250,6 +255,7 @@ def test_order_payment_golden(spark):
 
 
 def test_daily_cap_positions(spark):
+    # Made-up ad clicks for the test.
     day = dt.datetime(2025, 9, 1)
     rows, seq = [], 0
     def add(user, ad, when, n):
