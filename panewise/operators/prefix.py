@@ -19,7 +19,8 @@ The blocked input is checkpointed (to ``spark.checkpoint.dir``) because
 both the block totals and the in-block scan read it.
 
 Only ``max`` and ``sum`` are offered, the two associative aggregates the
-jobs need.
+jobs need.  When the whole input fits in one block, a plain window over the
+partition keys is used instead.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def block_ids(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_
     stats = source.agg(F.count(F.lit(1)).alias("n")).first()
     blocks = max(1, math.ceil((stats["n"] or 0) / rows_per_block))
     if blocks <= 1:
-        return df.withColumn(out_col, F.lit(0).cast("int"))
+        return df.withColumn(out_col, F.lit(0).cast("int").alias(out_col, metadata={"single_block": True}))
     fractions = [i / blocks for i in range(1, blocks)]
     bounds = source.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
                         .alias("q")).first()["q"]
@@ -75,7 +76,17 @@ def running_aggregate(df: DataFrame, partition_cols: list[str], order_col: str,
     NULL (``max``) or 0 (``sum``).
     """
     agg = _OPS[op]
+    upper = 0 if inclusive else -1
     blocked = block_ids(df, order_col, rows_per_block, bounds_source=bounds_source)
+    if blocked.schema["_block"].metadata.get("single_block"):
+        # The whole input fits in one block: a plain window over the
+        # partition keys is the same computation without the carry step.
+        plain = (Window.partitionBy(*partition_cols).orderBy(F.col(order_col))
+                 .rangeBetween(Window.unboundedPreceding, upper))
+        out = blocked.withColumn(out_col, agg(value_col).over(plain))
+        if op == "sum":
+            out = out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)))
+        return out.drop("_block")
     # The blocked rows feed both the block totals and the in-block scan; a
     # checkpoint in the shared checkpoint folder computes them once.
     checkpoint_root(df.sparkSession)
@@ -86,7 +97,6 @@ def running_aggregate(df: DataFrame, partition_cols: list[str], order_col: str,
     carry_w = Window.partitionBy(*partition_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, agg("_block_value").over(carry_w).alias("_carry"))
 
-    upper = 0 if inclusive else -1
     in_w = (Window.partitionBy(*keys).orderBy(F.col(order_col))
             .rangeBetween(Window.unboundedPreceding, upper))
     local = blocked.withColumn("_local", agg(value_col).over(in_w))
