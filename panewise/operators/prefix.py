@@ -34,26 +34,33 @@ from pyspark.sql import functions as F
 from panewise.session import checkpoint_root
 
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
+# At most this many blocks: beyond it blocks grow instead, so the list of
+# bounds that reaches the Spark driver stays bounded whatever the input size.
+MAX_BLOCKS = 50_000
 _OPS = {"max": F.max, "sum": F.sum}
 
 
 def block_ids(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-              out_col: str = "_block", bounds_source: DataFrame | None = None) -> DataFrame:
+              out_col: str = "_block", bounds_source: DataFrame | None = None,
+              max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Add a block id that is non-decreasing in ``order_col``.
 
     Rows with equal ``order_col`` always share a block.  The block bounds are
     approximate quantiles of ``order_col``, taken from ``bounds_source`` when
     given (for example the raw table's key column, which is cheaper to scan
-    than the prepared rows); only their list (one number per block) reaches
-    the Spark driver.
+    than the prepared rows); only their list (one number per block, at most
+    ``max_blocks``) reaches the Spark driver.  The quantile accuracy grows
+    with the block count, so neighbouring bounds stay apart and blocks keep
+    roughly equal sizes on large inputs.
     """
     source = (bounds_source if bounds_source is not None else df).select(order_col)
     stats = source.agg(F.count(F.lit(1)).alias("n")).first()
-    blocks = max(1, math.ceil((stats["n"] or 0) / rows_per_block))
+    blocks = min(max_blocks, max(1, math.ceil((stats["n"] or 0) / rows_per_block)))
     if blocks <= 1:
         return df.withColumn(out_col, F.lit(0).cast("int").alias(out_col, metadata={"single_block": True}))
     fractions = [i / blocks for i in range(1, blocks)]
-    bounds = source.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
+    accuracy = max(10_000, 4 * blocks)
+    bounds = source.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, accuracy)
                         .alias("q")).first()["q"]
     splits = [float("-inf")]
     for b in bounds:

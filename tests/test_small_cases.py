@@ -333,6 +333,18 @@ def test_running_aggregate_blocks_match_plain_scan(spark):
         best = v if best is None else max(best, v)
 
 
+def test_block_ids_capped_count_keeps_order(spark):
+    from panewise.operators.prefix import block_ids
+    rng = random.Random(8)
+    # Repeated keys must share a block; the cap turns 300 one-row blocks into at most 7.
+    keys = [rng.randrange(0, 120) for _ in range(300)]
+    df = spark.createDataFrame([(k,) for k in keys], "key bigint")
+    got = sorted((r["key"], r["_block"]) for r in block_ids(df, "key", rows_per_block=1, max_blocks=7).collect())
+    assert len({b for _, b in got}) <= 7
+    assert all(b1 <= b2 for (_, b1), (_, b2) in zip(got, got[1:]))
+    assert all(len({b for k2, b in got if k2 == k}) == 1 for k in set(keys))
+
+
 def test_bitmap_slot_extremes(spark):
     from panewise.functions.bitmap import bitmap_slot
 
