@@ -14,7 +14,9 @@ Hashes have 64 bits: among ``n`` windows, ``n * n / 2**65`` false matches are ex
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +88,7 @@ def _sort_windows(window_words: int, ranges: int):
                 head = words[:-1][has][row] + place
                 hashes = span_hashes(span_hashes(data, starts, ends, BYTE_BASE), head, head + window_words, WORD_BASE)
                 order, later = repeats(hashes, doc_ids[row])
-                rows = [(key % ranges, key, places, None, None, None)
+                rows = [(_part(key, ranges), key, None, places, None, None)
                         for key, places in _by_document(doc_ids[row[order[later]]], place[order[later]])]
                 order = order[~later]
                 hashes = hashes[order]
@@ -103,64 +105,87 @@ def _sort_windows(window_words: int, ranges: int):
     return packed
 
 
-def _find_repeats(group: pa.Table) -> pa.Table:
-    """Windows of one hash range that a document with a smaller id has as well."""
-    found, hashes, ids, places = [], [], [], []
-    for row in group.select(["id", "hashes", "places", "ids", "firsts"]).to_batches():
-        for key, packed, at, owners, firsts in zip(*(c.to_pylist() for c in row.columns)):
-            if key is not None:
-                found.append((key, packed))
-                continue
-            owners, firsts, at = np.frombuffer(owners, dtype=np.int64), unpack(firsts), unpack(at)
-            index = np.searchsorted(firsts, at, side="right") - 1
-            hashes.append(np.cumsum(unpack(packed), dtype=np.uint64))
-            ids.append(owners[index])
-            places.append((at - firsts[index]).astype(np.int32))
-    if hashes:
-        ids, places = np.concatenate(ids), np.concatenate(places)
-        order, later = repeats(np.concatenate(hashes), ids)
-        found.extend(_by_document(ids[order[later]], places[order[later]]))
-    return pa.table({"id": pa.array([x[0] for x in found], pa.int64()),
-                     "places": pa.array([x[1] for x in found], pa.binary())})
+def _part(key: int, parts: int) -> int:
+    return crc32(str(key).encode()) % parts
+
+
+def _find_repeats(parts: int):
+    def found(group: pa.Table) -> pa.Table:
+        """Windows of one hash range that a document with a smaller id has as well, by part of the documents."""
+        repeated, hashes, ids, places = [], [], [], []
+        for batch in group.select(["id", "hashes", "places", "ids", "firsts"]).to_batches():
+            for key, packed, at, owners, firsts in zip(*(c.to_pylist() for c in batch.columns)):
+                if key is not None:
+                    repeated.append((key, at))
+                    continue
+                owners, firsts, at = np.frombuffer(owners, dtype=np.int64), unpack(firsts), unpack(at)
+                index = np.searchsorted(firsts, at, side="right") - 1
+                hashes.append(np.cumsum(unpack(packed), dtype=np.uint64))
+                ids.append(owners[index])
+                places.append((at - firsts[index]).astype(np.int32))
+        if hashes:
+            ids, places = np.concatenate(ids), np.concatenate(places)
+            order, later = repeats(np.concatenate(hashes), ids)
+            repeated.extend(_by_document(ids[order[later]], places[order[later]]))
+        by_part = defaultdict(list)
+        for key, packed in repeated:
+            by_part[_part(key, parts)].append((key, packed))
+        rows = [(part, [x[0] for x in own], [x[1] for x in own]) for part, own in by_part.items()]
+        columns = zip(*rows) if rows else ([], [], [])
+        return pa.table([pa.array(list(c), t) for c, t in zip(
+            columns, (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.binary())))], names=["part", "ids", "places"])
+    return found
+
+
+def _intervals(gone: np.ndarray, words: np.ndarray) -> list[pa.Array]:
+    """Starts and ends of the maximal runs of removed words, counted from each text's first word."""
+    begins, stops = gone.copy(), gone.copy()
+    begins[1:] &= ~gone[:-1]
+    stops[:-1] &= ~gone[1:]
+    heads, tails = words[:-1][words[:-1] < len(gone)], words[1:][words[1:] > 0] - 1
+    begins[heads], stops[tails] = gone[heads], gone[tails]
+    begins, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    runs = np.searchsorted(begins, words)
+    base = np.repeat(words[:-1], np.diff(runs))
+    return [pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.array(x - base, pa.int32()))
+            for x in (begins, stops)]
 
 
 def _remove(window_words: int):
-    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(2)
+    names = ["id", "n_words", "n_removed", "kept_text", "removed_from", "removed_to"]
+
+    def cleaned(docs: pa.Table, found: pa.Table) -> pa.Table:
+        """The documents of one part without the repeated windows found in all ranges."""
+        pairs = [(key, unpack(packed)) for keys, packs in zip(found["ids"].to_pylist(), found["places"].to_pylist())
+                 for key, packed in zip(keys, packs)]
+        pairs.sort(key=lambda x: x[0])
+        hit_ids = np.repeat(np.array([x[0] for x in pairs], dtype=np.int64), [len(x[1]) for x in pairs])
+        hits = np.concatenate([np.zeros(0, np.int64), *(x[1].astype(np.int64) for x in pairs)])
+        out = []
+        for batch in docs.select(["id", "text"]).to_batches():
+            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            lows, highs = np.searchsorted(hit_ids, ids, "left"), np.searchsorted(hit_ids, ids, "right")
             for first, end, data, bounds in text_blocks(batch.column(1)):
                 starts, ends, words = find_words(data, bounds)
-                change = np.zeros(len(starts) + window_words + 1, dtype=np.int64)
-                for i in np.flatnonzero(lists.slice(first, end - first).is_valid().to_numpy(zero_copy_only=False)):
-                    for places in lists[first + int(i)].as_py():
-                        at = words[i] + unpack(places).astype(np.int64)
-                        at = at[at + window_words <= words[i + 1]]
-                        np.add.at(change, at, 1)
-                        np.add.at(change, at + window_words, -1)
+                low, n = lows[first:end], np.where(known, highs - lows, 0)[first:end]
+                row = np.repeat(np.arange(end - first), n)
+                at = words[row] + hits[low[row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]]
+                at = at[at + window_words <= words[row + 1]]
+                change = np.bincount(at, minlength=len(starts) + window_words + 1)
+                change[window_words:] -= np.bincount(at, minlength=len(starts) + 1)[:len(starts) + 1]
                 gone = np.cumsum(change)[:len(starts)] > 0
                 left = np.concatenate(([0], np.cumsum(~gone)))[words]
                 text, text_bounds = joined_by_one_space(data, starts[~gone], ends[~gone], left)
-                # Maximal intervals of removed words, counted from the document's first word.
-                edge = gone.copy()
-                edge[1:] &= ~gone[:-1]
-                heads = words[:-1][words[:-1] < len(gone)]
-                edge[heads] = gone[heads]
-                close = gone.copy()
-                close[:-1] &= ~gone[1:]
-                tails = words[1:][words[1:] > 0] - 1
-                close[tails] = gone[tails]
-                begin, stop = np.flatnonzero(edge), np.flatnonzero(close) + 1
-                runs = np.searchsorted(begin, words)
-                base = np.repeat(words[:-1], np.diff(runs))
-                spans = [pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.array(x - base, pa.int32()))
-                         for x in (begin, stop)]
-                n_words = np.diff(words)
                 kept = pa.LargeStringArray.from_buffers(end - first, pa.py_buffer(text_bounds.astype(np.int64)),
                                                         pa.py_buffer(text))
-                yield pa.RecordBatch.from_arrays(
+                n_words = np.diff(words)
+                out.append(pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(n_words, pa.int64()),
-                     pa.array(n_words - np.diff(left), pa.int64()), kept.cast(pa.string()), *spans],
-                    names=["id", "n_words", "n_removed", "kept_text", "removed_from", "removed_to"])
+                     pa.array(n_words - np.diff(left), pa.int64()), kept.cast(pa.string()), *_intervals(gone, words)],
+                    names=names))
+        return pa.Table.from_batches(out, schema=pa.schema(list(zip(names, (
+            pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()))))))
     return cleaned
 
 
@@ -180,11 +205,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // RANGE_BYTES
+    parts = 4 * ranges
     windows = docs.where(F.col("id").isNotNull()).mapInArrow(_sort_windows(window_words, ranges), PACKED)
-    found = (windows.groupBy("range").applyInArrow(_find_repeats, "id bigint, places binary")
-             .groupBy("id").agg(F.collect_list("places").alias("places")))
-    joined = docs.join(found.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
-    out = joined.select("id", "text", "places").mapInArrow(
+    found = windows.groupBy("range").applyInArrow(_find_repeats(parts), "part int, ids array<bigint>, "
+                                                  "places array<binary>")
+    # A row without an id goes to a part by its text.
+    key = F.coalesce(F.col("id").cast("string"), F.col("text"), F.lit(""))
+    dealt = docs.withColumn("part", F.pmod(F.crc32(key), F.lit(parts)).cast("int"))
+    out = dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         _remove(window_words), "id bigint, n_words bigint, n_removed bigint, kept_text string, "
         "removed_from array<int>, removed_to array<int>")
     return out.withColumnRenamed("id", id_col)
