@@ -6,10 +6,13 @@ one row per document, vector or piece.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.llm import passages, simhash
+from panewise.llm import packing, passages, pieces, simhash, vectors
 from panewise.sources.tables import table_path
 
 
@@ -17,6 +20,11 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def _tokenizer_file(name: str) -> Path:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left in each document once passages of earlier documents are removed."""
     out = passages.remove_repeated_passages(_documents(spark, tables_dir))
@@ -27,3 +35,24 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     out = simhash.simhash_groups(_documents(spark, tables_dir), shingle_words=4, max_distance=4)
     return out.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    model = _tokenizer_file("piece_bpe_32k.model").read_bytes()
+    out = pieces.encode_and_decode(_documents(spark, tables_dir), model)
+    return out.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 2048 tokens."""
+    tokenizer = _tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    out = packing.pack_documents(_documents(spark, tables_dir), tokenizer, max_tokens=2048)
+    return out.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                      "sequence_id", "offset")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link count and near-duplicate group of each embedding at a cosine of 0.95."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")), threshold=0.95)
