@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.llm import packing, passages, pieces, simhash, vectors
+from panewise.llm import line_rules, packing, passages, pieces, simhash, vectors
 from panewise.sources.tables import table_path
 
 
@@ -56,3 +56,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link count and near-duplicate group of each embedding at a cosine of 0.95."""
     return vectors.near_duplicate_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")), threshold=0.95)
+
+
+def line_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and the verdict of the rules on common lines."""
+    return line_rules.apply_line_rules(_documents(spark, tables_dir))
