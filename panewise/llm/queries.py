@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.llm import line_rules, packing, passages, pieces, simhash, vectors
+from panewise.llm import language, line_rules, packing, passages, pieces, quality, simhash, vectors
 from panewise.sources.tables import table_path
 
 
@@ -25,6 +25,27 @@ def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int):
+    """A document's fold, by which some labels are kept from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, learnt from two thirds of the labels."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels"))
+    model = quality.train(labels.where(_fold(3) != 1), docs)
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of the documents."""
+    docs = _documents(spark, tables_dir)
+    model = language.train(docs.where(_fold(4) != 2))
+    return language.identify_language(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left in each document once passages of earlier documents are removed."""
     out = passages.remove_repeated_passages(_documents(spark, tables_dir))
