@@ -140,6 +140,19 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return model
 
 
+def best_languages(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the position of its language in the model, and the score."""
+    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    for first, end, data, bounds in text_blocks(texts) if model.languages else ():
+        shares = softmax(mean_logits(model, data, bounds) / model.temperature)
+        best[first:end], score[first:end] = shares.argmax(axis=1), shares.max(axis=1)
+    return best, score
+
+
+def has_letters(text_col: str):
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``(id_col, lang_pred, score, accepted)`` for every document.
@@ -152,12 +165,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            best = np.full(batch.num_rows, len(model.languages))
-            score = np.zeros(batch.num_rows)
-            for first, end, data, bounds in text_blocks(batch.column(1)):
-                if model.languages:
-                    shares = softmax(mean_logits(model, data, bounds) / model.temperature)
-                    best[first:end], score[first:end] = shares.argmax(axis=1), shares.max(axis=1)
+            best, score = best_languages(model, batch.column(1))
             none = ~batch.column(2).to_numpy(zero_copy_only=False)
             best[none], score[none] = len(model.languages), 0
             known = best < len(model.languages)
@@ -166,6 +174,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                  pa.array(known & (score >= model.min_score))], names=[id_col, "lang_pred", "score", "accepted"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(id_col, text_col, letters).mapInArrow(
+    return docs.select(id_col, text_col, has_letters(text_col).alias("letters")).mapInArrow(
         scored, f"`{id_col}` {kind}, lang_pred string, score double, accepted boolean")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language the model accepts, with all their columns."""
+    at = docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, score = best_languages(model, batch.column(at))
+            yield batch.filter(pa.array((best < len(model.languages)) & (score >= model.min_score)))
+
+    return docs.where(has_letters(text_col)).mapInArrow(kept, docs.schema)

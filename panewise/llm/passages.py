@@ -15,7 +15,7 @@ Hashes have 64 bits: among ``n`` windows, ``n * n / 2**65`` false matches are ex
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.llm.textblocks import (BYTE_BASE, WORD_BASE, find_words, joined_by_one_space, span_hashes,
-                                     text_blocks)
+from panewise.llm.textblocks import (BYTE_BASE, WORD_BASE, find_words, span_hashes, text_blocks)
 
 # Text whose windows are sorted together before they are sent.
 SORTED_BYTES = 4_000_000
@@ -152,7 +151,7 @@ def _intervals(gone: np.ndarray, words: np.ndarray) -> list[pa.Array]:
 
 
 def _remove(window_words: int):
-    names = ["id", "n_words", "n_removed", "kept_text", "removed_from", "removed_to"]
+    names = ["id", "n_words", "n_removed", "kept_text", "removed_from", "removed_to", "carried"]
 
     def cleaned(docs: pa.Table, found: pa.Table) -> pa.Table:
         """The documents of one part without the repeated windows found in all ranges."""
@@ -162,7 +161,7 @@ def _remove(window_words: int):
         hit_ids = np.repeat(np.array([x[0] for x in pairs], dtype=np.int64), [len(x[1]) for x in pairs])
         hits = np.concatenate([np.zeros(0, np.int64), *(x[1].astype(np.int64) for x in pairs)])
         out = []
-        for batch in docs.select(["id", "text"]).to_batches():
+        for batch in docs.select(["id", "text", "carried"]).to_batches():
             known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
             ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
             lows, highs = np.searchsorted(hit_ids, ids, "left"), np.searchsorted(hit_ids, ids, "right")
@@ -175,44 +174,56 @@ def _remove(window_words: int):
                 change = np.bincount(at, minlength=len(starts) + window_words + 1)
                 change[window_words:] -= np.bincount(at, minlength=len(starts) + 1)[:len(starts) + 1]
                 gone = np.cumsum(change)[:len(starts)] > 0
-                left = np.concatenate(([0], np.cumsum(~gone)))[words]
-                text, text_bounds = joined_by_one_space(data, starts[~gone], ends[~gone], left)
-                kept = pa.LargeStringArray.from_buffers(end - first, pa.py_buffer(text_bounds.astype(np.int64)),
-                                                        pa.py_buffer(text))
-                n_words = np.diff(words)
+                # A removed word goes with the space after it; all else stays as it is.
+                stops = np.append(starts[1:], len(data))
+                has = words[1:] > words[:-1]
+                stops[words[1:][has] - 1] = bounds[1:][has]
+                edges = np.zeros(len(data) + 1, dtype=np.int8)
+                edges[starts[gone]] += 1
+                edges[stops[gone]] -= 1
+                stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+                kept = pa.LargeStringArray.from_buffers(
+                    end - first, pa.py_buffer(np.concatenate(([0], np.cumsum(stays)))[bounds].astype(np.int64)),
+                    pa.py_buffer(data[stays]))
+                n_words, n_removed = np.diff(words), np.diff(np.concatenate(([0], np.cumsum(gone)))[words])
                 out.append(pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(n_words, pa.int64()),
-                     pa.array(n_words - np.diff(left), pa.int64()), kept.cast(pa.string()), *_intervals(gone, words)],
-                    names=names))
+                     pa.array(n_removed, pa.int64()), kept.cast(pa.string()), *_intervals(gone, words),
+                     batch.column(2).slice(first, end - first)], names=names))
         return pa.Table.from_batches(out, schema=pa.schema(list(zip(names, (
-            pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()))))))
+            pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()),
+            docs.schema.field("carried").type)))))
     return cleaned
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window_words: int = 13) -> DataFrame:
+                             window_words: int = 13, carry: Sequence[str] = ()) -> DataFrame:
     """Every document without the passages that a document with a smaller id has.
 
     Returns ``(id_col, n_words, n_removed, kept_text, removed_from,
-    removed_to)``: the kept words joined by one space, and the removed intervals
-    as word positions, ends exclusive.
+    removed_to)`` and the columns named in ``carry``: the text without the removed
+    words and the spaces after them, and the removed intervals as word positions,
+    ends exclusive.
 
     Ids must be integers.  Null and empty texts have no words.  Rows with a null
     id keep all their words and cause no removal.  Repeated rows are one
     document and remove nothing from each other.  Texts shorter than a window
     stay whole.  An empty table gives an empty result; other columns are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    carried = F.struct(*[F.col(c).alias(f"c{k}") for k, c in enumerate(carry)]) if carry else F.lit(True)
+    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), carried.alias("carried"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // RANGE_BYTES
     parts = 4 * ranges
-    windows = docs.where(F.col("id").isNotNull()).mapInArrow(_sort_windows(window_words, ranges), PACKED)
+    windows = docs.where(F.col("id").isNotNull()).select("id", "text").mapInArrow(_sort_windows(window_words, ranges), PACKED)
     found = windows.groupBy("range").applyInArrow(_find_repeats(parts), "part int, ids array<bigint>, "
                                                   "places array<binary>")
     # A row without an id goes to a part by its text.
     key = F.coalesce(F.col("id").cast("string"), F.col("text"), F.lit(""))
     dealt = docs.withColumn("part", F.pmod(F.crc32(key), F.lit(parts)).cast("int"))
     out = dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
-        _remove(window_words), "id bigint, n_words bigint, n_removed bigint, kept_text string, "
-        "removed_from array<int>, removed_to array<int>")
-    return out.withColumnRenamed("id", id_col)
+        _remove(window_words), "id bigint, n_words bigint, n_removed bigint, kept_text string, removed_from array<int>, "
+        f"removed_to array<int>, carried {docs.schema['carried'].dataType.simpleString()}")
+    found_cols = ["n_words", "n_removed", "kept_text", "removed_from", "removed_to"]
+    return out.select(F.col("id").alias(id_col), *found_cols,
+                      *[F.col(f"carried.c{k}").alias(c) for k, c in enumerate(carry)])

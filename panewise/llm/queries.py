@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.llm import language, line_rules, packing, passages, pieces, quality, simhash, vectors
+from panewise.llm import credentials, language, licenses, line_rules, packing, passages, pieces, quality, simhash, vectors
 from panewise.sources.tables import table_path
 
 
@@ -49,7 +49,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left in each document once passages of earlier documents are removed."""
     out = passages.remove_repeated_passages(_documents(spark, tables_dir))
-    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    words = F.array_join(line_rules.words_of(F.col("kept_text")), " ")
+    return out.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +83,21 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def line_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and the verdict of the rules on common lines."""
     return line_rules.apply_line_rules(_documents(spark, tables_dir))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = _documents(spark, tables_dir)
+    found = credentials.find_secrets(docs, credentials.train(docs))
+    count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"),
+                        F.sha2(listed(F.filter("findings", lambda x: x["kind"] != "model")), 256).alias("base_sha256"),
+                        listed(F.col("findings")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in each document, with how much of each template is covered and where."""
+    return licenses.scan_licenses(_documents(spark, tables_dir)).select(
+        "doc_id", F.size("licenses").cast("bigint").alias("n_licenses"), "licenses")
