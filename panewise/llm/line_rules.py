@@ -68,7 +68,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     filled = F.filter(F.split(text, "\n"), lambda line: F.trim(F.regexp_replace(line, SPACES, " ")) != "")
 
     def fingerprint(line: Column) -> Column:
-        return F.xxhash64(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+        return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
 
     def measured(w: Column) -> Column:
         return F.struct(F.size(w).cast("bigint").alias("n_words"),

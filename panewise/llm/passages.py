@@ -28,7 +28,7 @@ from panewise.llm.textblocks import (BYTE_BASE, WORD_BASE, find_words, span_hash
 # Text whose windows are sorted together before they are sent.
 SORTED_BYTES = 4_000_000
 # Text whose windows meet in one range, about nine bytes for each of its words.
-RANGE_BYTES = 16_000_000
+RANGE_BYTES = 8_000_000
 
 PACKED = "range int, id bigint, hashes binary, places binary, ids binary, firsts binary"
 

@@ -117,6 +117,8 @@ def train(labelled: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col
     random = np.random.default_rng(11)
     size = WORD_BUCKETS + n_dense
     weights, factors = np.zeros(size), random.normal(0, 0.02, (size, FACTORS))
+    if not len(labels):
+        factors[:] = 0
     seen_w, seen_f = np.full(size, 1.0), np.full((size, FACTORS), 1.0)
     bias, own = 0.0, np.arange(WORD_BUCKETS, size)
     scaled = np.clip((dense - means) / scales, -5, 5)
