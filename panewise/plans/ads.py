@@ -8,7 +8,7 @@ each UTC midnight of event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.time import utc_day
@@ -42,7 +42,10 @@ def cap_status_from(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
 
 
 def accepted_clicks_from(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    return cap_status_from(clicks, cap).where(F.col("status") == ACCEPTED).select(*CLICK_COLUMNS)
+    """The first ``cap`` clicks of each group; Spark keeps no more than these per task before the shuffle."""
+    dated = clicks.withColumn("day", utc_day(F.col("ts")))
+    order = Window.partitionBy("user_id", "ad_id", "day").orderBy("ts", "seq")
+    return dated.withColumn("position", F.row_number().over(order)).where(F.col("position") <= cap).select(*CLICK_COLUMNS)
 
 
 def blacklist_warnings_from(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:

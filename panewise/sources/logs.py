@@ -165,8 +165,8 @@ def _records(parsed: DataFrame, all_columns: list[str], columns: list[str] | Non
 
 
 # ---------------------------------------------------------------- access log
-_CLOCK = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_OFFSET = r"^[+-][0-9]{4}$"
+_CLOCK = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_OFFSET = r"^[+-][0-9]{4}\z"
 
 
 def parse_access_log(raw: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
         (~F.col("_n").isin(7, 8), "wrong token count"),
         (F.col("_bad_clock"), "bad date or time"),
         (F.col("_bad_offset"), "bad offset"),
-        (~F.coalesce(F.col("method").rlike("^[A-Za-z]+$"), F.lit(False)), "bad method"),
+        (~F.coalesce(F.col("method").rlike(r"^[A-Za-z]+\z"), F.lit(False)), "bad method"),
         (~F.coalesce(F.col("url").startswith("/"), F.lit(False)), "bad url"),
     ])
     return parsed.select(*ACCESS_COLUMNS, "line", reason.alias("reason"), reason.isNull().alias("valid"))

@@ -46,6 +46,13 @@ class BatchFolderTable:
         """All batch folders, with the ``batch`` column kept."""
         return spark.read.parquet(self.path)
 
+    def read_others(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """Rows of all batches but one, which may be about to be rewritten."""
+        if not _exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return (spark.read.schema(f"{schema}, batch bigint").parquet(self.path)
+                .where(F.col("batch") != batch_id).drop("batch"))
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         if not _exists(spark, self.path):
             if schema is None:

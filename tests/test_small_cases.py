@@ -31,11 +31,11 @@ def log_frame(spark, lines):
 def test_behavior_parser_routes_every_seq_once(spark):
     # Made-up behaviour lines, some deliberately malformed.
     lines = [
-        (1, "3124,2145332,236,pv,1511658000"),
-        (1, "3124,2145332,236,pv,1511658000"),          # re-landed copy: one record
-        (2, "3124,2145332,236,pv,1511658000"),          # resend under a new seq: counts again
-        (3, " 0042 ,\t7, 9 ,PV ,1511658001\r"),           # stripped fields, other spelling
-        (4, "1,2,3,pv,1511658000,extra,fields"),         # extra fields ignored
+        (1, "61007,8800451,17,pv,1756700000"),
+        (1, "61007,8800451,17,pv,1756700000"),          # re-landed copy: one record
+        (2, "61007,8800451,17,pv,1756700000"),          # resend under a new seq: counts again
+        (3, " 0042 ,\t7, 9 ,PV ,1756700001\r"),           # stripped fields, other spelling
+        (4, "1,2,3,pv,1756700000,extra,fields"),         # extra fields ignored
         (5, None),
         (6, ""),
         (7, "1,2,3,pv"),                                 # too few fields
@@ -61,42 +61,45 @@ def test_behavior_parser_routes_every_seq_once(spark):
 def test_access_parser_honours_offsets_and_rejects(spark):
     # Made-up web-server lines, some deliberately malformed.
     lines = [
-        (1, "10.0.0.1 - - 17/05/2019:10:05:03 +0000 GET /index"),
-        (2, "10.0.0.1 alice - 17/05/2019:10:05:03 +0800 get /index?a=1"),
-        (3, "10.0.0.1 - - 17/05/2019:10:05:03 -0530 7 POST /x"),
-        (4, "10.0.0.1 - - 32/05/2019:10:05:03 +0000 GET /index"),
-        (5, "10.0.0.1 - - 17/05/2019T10:05:03 +0000 GET /index"),
-        (6, "10.0.0.1 - - 17/05/2019:10:05:03 +0000 GET /index HTTP/1.1"),
-        (7, "10.0.0.1 - - 17/05/2019:10:05:03 +0060 GET /index"),
-        (8, "10.0.0.1 - - 17/05/2019:10:05:03 +0000 G3T /index"),
-        (9, "10.0.0.1 - - 17/05/2019:10:05:03 +0000 GET index"),
-        (10, "10.0.0.1  - 17/05/2019:10:05:03 +0000 GET /index"),   # empty token counts
-        (11, "10.0.0.1 - - 29/02/2019:10:05:03 +0000 GET /index"),
+        (1, "10.0.0.1 - - 03/09/2025:10:05:03 +0000 GET /sale"),
+        (2, "10.0.0.1 alice - 03/09/2025:10:05:03 +0800 get /sale?a=1"),
+        (3, "10.0.0.1 - - 03/09/2025:10:05:03 -0530 7 POST /x"),
+        (4, "10.0.0.1 - - 32/09/2025:10:05:03 +0000 GET /sale"),
+        (5, "10.0.0.1 - - 03/09/2025T10:05:03 +0000 GET /sale"),
+        (6, "10.0.0.1 - - 03/09/2025:10:05:03 +0000 GET /sale HTTP/1.1"),
+        (7, "10.0.0.1 - - 03/09/2025:10:05:03 +0060 GET /sale"),
+        (8, "10.0.0.1 - - 03/09/2025:10:05:03 +0000 G3T /sale"),
+        (9, "10.0.0.1 - - 03/09/2025:10:05:03 +0000 GET index"),
+        (10, "10.0.0.1  - 03/09/2025:10:05:03 +0000 GET /sale"),   # empty token counts
+        (11, "10.0.0.1 - - 29/02/2025:10:05:03 +0000 GET /sale"),
         (12, None),
-        (13, "10.0.0.1 - - 17/05/2019:10:05:03"),
+        (13, "10.0.0.1 - - 03/09/2025:10:05:03"),
+        (14, "10.0.0.1 - - 03/09/2025:10:05:03 +0000 GET\n /sale"),  # line breaks belong to the token
+        (15, "10.0.0.1 - - 03/09/2025:10:05:03\r +0000 GET /sale"),
+        (16, "10.0.0.1 - - 03/09/2025:10:05:03 +0000\n GET /sale"),
     ]
     raw = log_frame(spark, lines)
     good = {r["seq"]: r for r in access_records(raw).collect()}
     bad = {r["seq"] for r in access_rejects(raw).collect()}
     assert set(good) == {1, 2, 3, 10}
-    assert bad == {4, 5, 6, 7, 8, 9, 11, 12, 13}
-    assert good[1]["ts"] == dt.datetime(2019, 5, 17, 10, 5, 3)
-    assert good[2]["ts"] == dt.datetime(2019, 5, 17, 2, 5, 3)
+    assert bad == {4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 15, 16}
+    assert good[1]["ts"] == dt.datetime(2025, 9, 3, 10, 5, 3)
+    assert good[2]["ts"] == dt.datetime(2025, 9, 3, 2, 5, 3)
     assert good[2]["method"] == "get" and good[2]["user_id"] == "alice"
-    assert good[3]["ts"] == dt.datetime(2019, 5, 17, 15, 35, 3) and good[3]["method"] == "POST"
+    assert good[3]["ts"] == dt.datetime(2025, 9, 3, 15, 35, 3) and good[3]["method"] == "POST"
     assert good[10]["user_id"] == ""
 
 
 def test_order_parser_keeps_empty_tx_id(spark):
     # Made-up order lines, some deliberately malformed.
     lines = [
-        (1, "34729,create,,1558430842"),
-        (2, " 34729 , pay ,sd76f87d6,1558430844\r"),
-        (3, "#34730,create,,1558430842"),
-        (4, "34731,create,,1558430842.5"),
-        (5, "34731,create"),
+        (1, "70412,create,,1756700042"),
+        (2, " 70412 , pay ,tx-a91,1756700044\r"),
+        (3, "#70413,create,,1756700042"),
+        (4, "70414,create,,1756700042.5"),
+        (5, "70414,create"),
         (6, ""),
-        (7, "34732,PAY,tx,1558430842,more"),
+        (7, "70415,PAY,tx,1756700042,more"),
     ]
     raw = log_frame(spark, lines)
     good = {r["seq"]: r for r in order_records(raw).collect()}
@@ -107,34 +110,19 @@ def test_order_parser_keeps_empty_tx_id(spark):
 
 # ------------------------------------------------------------------ windows
 def test_hot_items_golden_case(spark):
-    # Seven (user, item, category, behaviour) rows repeated at offsets after 1511658000.
-    base = 1511658000
-    spec = [
-        (3124, 2145332, 236, "pv", [0, 7, 14]),
-        (3125, 2145333, 242, "pv", [1, 1, 8, 8, 15]),
-        (3124, 2145334, 6657, "pv", [2, 9, 16]),
-        (3127, 2145335, 8675, "buy", [3, 10, 17]),
-        (3128, 2145336, 978, "pv", [4, 11, 18]),
-        (3124, 2145337, 34656, "pv", [5, 12, 19]),
-        (3130, 2145338, 2356, "cart", [6, 13, 20]),
-    ]
-    lines, seq = [], 0
-    for user, item, cat, beh, offsets in spec:
-        for off in offsets:
-            seq += 1
-            lines.append((seq, f"{user},{item},{cat},{beh},{base + off}"))
-    records = behavior_records(log_frame(spark, lines))
-    hot = behavior.hot_items_from(records).collect()
-    assert len(hot) == 36
-    ends = sorted({r["window_end"] for r in hot})
-    assert ends[0] == EPOCH + dt.timedelta(seconds=1511658300) and len(ends) == 12
-    for end in ends:
-        ranking = [(r["rank"], r["item_id"], r["views"]) for r in sorted(hot, key=lambda r: r["rank"]) if r["window_end"] == end]
-        assert ranking == [(1, 2145333, 5), (2, 2145332, 3), (3, 2145334, 3)]
-    pv = behavior.hourly_page_views_from(records).collect()
-    assert [(r["page_views"]) for r in pv] == [17]
-    uv = behavior.hourly_unique_visitors_bitmap_from(records).collect()
-    assert uv[0]["bitmap_visitors"] == 3
+    # Made-up page views: item 71 six times, 72 and 75 three times, 73 twice; other behaviour doesn't count.
+    start = 1756803600  # a full hour
+    views = [(1, 71, 4), (2, 71, 2), (2, 72, 3), (3, 73, 2), (4, 75, 3)]
+    lines = [f"{user},{item},9,pv,{start + 20 * user + k}" for user, item, n in views for k in range(n)]
+    lines += [f"5,74,9,{kind},{start + k}" for kind in ("buy", "cart") for k in range(8)]
+    records = behavior_records(log_frame(spark, list(enumerate(lines))))
+    rankings = {}
+    for r in behavior.hot_items_from(records).collect():
+        rankings.setdefault(r["window_end"], {})[r["rank"]] = (r["item_id"], r["views"])
+    assert sorted(rankings) == [EPOCH + dt.timedelta(seconds=start + 300 * k) for k in range(1, 13)]
+    assert all(x == {1: (71, 6), 2: (72, 3), 3: (75, 3)} for x in rankings.values())
+    assert [r["page_views"] for r in behavior.hourly_page_views_from(records).collect()] == [14]
+    assert behavior.hourly_unique_visitors_bitmap_from(records).first()["bitmap_visitors"] == 4
 
 
 def test_bitmap_collision_counts_once(spark):
@@ -239,19 +227,23 @@ def test_pairs_across_bucket_edges(spark):
 
 # ------------------------------------------------------------------ orders and caps
 def test_order_payment_golden(spark):
-    # Made-up order events for the test.
-    base = 1581000560
-    events = [(1, "create", 0), (2, "create", 1), (2, "pay", 3), (3, "create", 2), (3, "pay", 4),
-              (4, "create", 5), (4, "pay", 6), (5, "create", 1000), (6, "create", 0), (6, "pay", 15),
-              (7, "pay", 0), (8, "create", 0), (8, "modify", 1), (8, "pay", 2), (8, "pay", 3),
-              (9, "create", 0), (9, "create", 1), (9, "pay", 2)]
-    rows = [(seq, ARRIVAL, oid, kind, "tx" if kind == "pay" else "", EPOCH + dt.timedelta(seconds=base + off))
-            for seq, (oid, kind, off) in enumerate(events)]
+    # Made-up order events for the test: what happens to an order, and the expected status of each creation.
+    cases = {
+        501: ([("create", 0), ("pay", 14)], ["paid"]),
+        502: ([("create", 0), ("pay", 15)], ["timeout"]),
+        503: ([("create", 30), ("cancel", 33)], ["timeout"]),
+        504: ([("pay", 2)], []),
+        505: ([("pay", 1), ("create", 9)], ["timeout"]),
+        506: ([("create", 40), ("modify", 41), ("pay", 47), ("pay", 48)], ["paid"]),
+        507: ([("create", 10), ("create", 12), ("pay", 20)], ["paid", "paid"]),
+    }
+    events = [(order, kind, at) for order, (own, _) in cases.items() for kind, at in own]
+    rows = [(seq, ARRIVAL, order, kind, "t" if kind == "pay" else "", ARRIVAL + dt.timedelta(seconds=at))
+            for seq, (order, kind, at) in enumerate(events)]
     records = spark.createDataFrame(rows, "seq bigint, arrival_ts timestamp, order_id bigint, event_type string, "
                                           "tx_id string, ts timestamp")
     got = sorted((r["order_id"], r["status"]) for r in orders.payment_results_from(records).collect())
-    assert got == [(1, "timeout"), (2, "paid"), (3, "paid"), (4, "paid"), (5, "timeout"), (6, "timeout"),
-                   (8, "paid"), (9, "paid"), (9, "paid")]
+    assert got == [(order, status) for order, (_, wanted) in cases.items() for status in wanted]
 
 
 def test_daily_cap_positions(spark):
