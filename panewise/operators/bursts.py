@@ -10,10 +10,10 @@ in time order.
 The rule is a sequential automaton, but a user's history splits into
 independent episodes: before an event whose predecessor is not a failure
 and whose last earlier failure is more than ``delay`` ago, every timer has
-fired and ``n`` is 0.  The previous event's type, the last failure time and
-the episode number are running aggregates over a per-user order key,
-computed block by block, so no user's history sits in one task; each episode
-is replayed in Python.  Consecutive episodes of a user form pieces of up to
+fired and ``n`` is 0.  The previous event, the last failure time and the
+episode number are running aggregates over the user's events in ``(ts, seq)``
+order, computed block by block, so no user's history sits in one task; each
+episode is replayed in Python.  Consecutive episodes of a user form pieces of up to
 ``episodes_per_call`` episodes; pieces are hash-partitioned, sorted within
 their partition, and replayed by ``mapInPandas`` one Arrow batch at a time,
 carrying the automaton across batches, so the Python cost is per row, not
@@ -27,14 +27,15 @@ import heapq
 import pandas as pd
 from panewise._shipping import ship_by_value
 from panewise.operators.prefix import running_aggregate
-from pyspark.sql import DataFrame, Window
+from panewise.session import checkpoint_root
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ship_by_value()
 
 WARNING_SCHEMA = "user_id long, warned_at_us long, failures long"
-# Events of one user at one microsecond that the order key can tell apart.
-TIE_SLOTS = 256
+# Stretches of time in which one user's events are ordered within a task.
+BLOCK_SECONDS = 600
 
 
 def _replay(threshold: int, delay_us: int):
@@ -101,25 +102,19 @@ def counter_timer_warnings(events: DataFrame, user_col: str, ts_col: str, seq_co
     delay_us = int(delay_seconds * 1_000_000)
     base = events.select(F.col(user_col).alias("user_id"), F.unix_micros(ts_col).alias("ts_us"),
                          F.col(seq_col).alias("seq"), F.coalesce(failed, F.lit(False)).alias("failed"))
-    # A per-user order key: the time, then the rank among the user's events
-    # at the same instant (a tiny group).  It is unique within a user and
-    # follows (ts, seq), so running aggregates can be blocked over it.
-    tie = F.row_number().over(Window.partitionBy("user_id", "ts_us").orderBy("seq")) - 1
-    keyed = (base.withColumn("_tie", tie)
-             .withColumn("_key", F.when(F.col("_tie") < TIE_SLOTS,
-                                        F.col("ts_us") * F.lit(TIE_SLOTS) + F.col("_tie"))
-                         .otherwise(F.raise_error(F.lit("too many login events at one instant")))))
-    # Type of the previous event: the key and the failure bit packed in one
-    # number, so the running maximum carries the latest event's type.
-    packed = keyed.withColumn("_packed", F.col("_key") * 2 + F.col("failed").cast("bigint"))
-    with_prev = running_aggregate(packed, ["user_id"], "_key", "_packed", "_prev_packed", op="max",
-                                  inclusive=False)
-    with_fail = running_aggregate(with_prev.withColumn("_fail_ts", F.when(F.col("failed"), F.col("ts_us"))),
-                                  ["user_id"], "_key", "_fail_ts", "_last_fail", op="max", inclusive=False)
-    prev_ok = F.col("_prev_packed").isNull() | (F.pmod(F.col("_prev_packed"), F.lit(2)) == 0)
+    block = F.floor(F.col("ts_us") / F.lit(BLOCK_SECONDS * 1_000_000)).cast("bigint")
+    order = ["ts_us", "seq"]
+    seen = running_aggregate(
+        base.withColumn("_event", F.struct("ts_us", "seq", "failed"))
+        .withColumn("_fail_us", F.when(F.col("failed"), F.col("ts_us"))),
+        ["user_id"], order, block, {"_previous": ("max", "_event"), "_last_fail": ("max", "_fail_us")},
+        inclusive=False)
+    prev_ok = ~F.coalesce(F.col("_previous.failed"), F.lit(False))
     timers_done = F.col("_last_fail").isNull() | (F.col("ts_us") - F.col("_last_fail") > F.lit(delay_us))
-    episodes = running_aggregate(with_fail.withColumn("_cut", (prev_ok & timers_done).cast("int")),
-                                 ["user_id"], "_key", "_cut", "episode", op="sum", inclusive=True)
+    # Both passes of the next running aggregate read these rows; the checkpoint computes them once.
+    checkpoint_root(events.sparkSession)
+    cuts = seen.select("user_id", *order, "failed", (prev_ok & timers_done).cast("int").alias("cut")).checkpoint()
+    episodes = running_aggregate(cuts, ["user_id"], order, block, {"episode": ("sum", "cut")})
     pieces = episodes.select("user_id", (F.col("episode") / episodes_per_call).cast("bigint").alias("piece"),
                              "ts_us", "seq", "failed")
     ordered_pieces = (pieces.repartition("user_id", "piece")

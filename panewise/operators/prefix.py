@@ -1,115 +1,57 @@
-"""Running aggregates in a global order, computed block by block.
+"""Running aggregates over ordered rows, computed block by block.
 
-A running maximum over the whole log in ``seq`` order would otherwise need a
-window with no partition key, which Spark runs in a single task.  Here the
-order key is cut into blocks of roughly equal row counts (approximate
-quantiles, a bounded list of numbers), and:
+A running maximum over a whole log would need a window with no partition key,
+and one over a busy user's history a window that holds all of it.  Here the
+caller cuts the order into blocks, usually stretches of time:
 
-1. each block's aggregate is computed (a small table: one row per block and
-   partition key),
-2. a running aggregate over those block results gives the carry-in of each
-   block,
-3. the running aggregate inside each block is a window over
-   ``(partition, block)``, so no task holds more than one block,
-4. carry-in and in-block values are combined after a join on the block id;
-   the carry table has one row per block, and adaptive execution broadcasts
-   it when its runtime size is small.
+1. the rows of each block are aggregated (one row per partition key and block),
+2. a running aggregate over these block results gives what each block starts with,
+3. a window over ``(partition, block)`` adds the rows inside the block,
 
-The blocked input is checkpointed (to ``spark.checkpoint.dir``) because
-both the block totals and the in-block scan read it.
-
-Only ``max`` and ``sum`` are offered, the two associative aggregates the
-jobs need.  When the whole input fits in one block, a plain window over the
-partition keys is used instead.
+so a task sorts one block at most, and no size or bound has to be known first.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewise.session import checkpoint_root
-
-DEFAULT_ROWS_PER_BLOCK = 2_000_000
-# At most this many blocks: beyond it blocks grow instead, so the list of
-# bounds that reaches the Spark driver stays bounded whatever the input size.
-MAX_BLOCKS = 50_000
 _OPS = {"max": F.max, "sum": F.sum}
 
 
-def block_ids(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-              out_col: str = "_block", bounds_source: DataFrame | None = None,
-              max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Add a block id that is non-decreasing in ``order_col``.
+def time_block(ts_col: str, seconds: int) -> Column:
+    """The number of the ``seconds`` long stretch of time that holds a TIMESTAMP."""
+    return F.floor(F.unix_micros(ts_col) / F.lit(seconds * 1_000_000)).cast("bigint")
 
-    Rows with equal ``order_col`` always share a block.  The block bounds are
-    approximate quantiles of ``order_col``, taken from ``bounds_source`` when
-    given (for example the raw table's key column, which is cheaper to scan
-    than the prepared rows); only their list (one number per block, at most
-    ``max_blocks``) reaches the Spark driver.  The quantile accuracy grows
-    with the block count, so neighbouring bounds stay apart and blocks keep
-    roughly equal sizes on large inputs.
-    """
-    source = (bounds_source if bounds_source is not None else df).select(order_col)
-    stats = source.agg(F.count(F.lit(1)).alias("n")).first()
-    blocks = min(max_blocks, max(1, math.ceil((stats["n"] or 0) / rows_per_block)))
-    if blocks <= 1:
-        return df.withColumn(out_col, F.lit(0).cast("int").alias(out_col, metadata={"single_block": True}))
-    fractions = [i / blocks for i in range(1, blocks)]
-    accuracy = max(10_000, 4 * blocks)
-    bounds = source.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, accuracy)
-                        .alias("q")).first()["q"]
-    splits = [float("-inf")]
-    for b in bounds:
-        if b > splits[-1]:
-            splits.append(float(b))
-    splits.append(float("inf"))
-    keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_block_d").transform(keyed)
-    return bucketed.withColumn(out_col, F.col("_block_d").cast("int")).drop("_order_d", "_block_d")
 
+def running_aggregate(df: DataFrame, partition_cols: list[str], order_cols: list[str], block: Column,
+                      values: dict[str, tuple[str, str]], inclusive: bool = True) -> DataFrame:
+    """Add running aggregates over the earlier rows of each row's partition.
 
-def running_aggregate(df: DataFrame, partition_cols: list[str], order_col: str, value_col: str,
-                      out_col: str, op: str = "max", inclusive: bool = True,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      bounds_source: DataFrame | None = None) -> DataFrame:
-    """Add ``out_col`` = op(value) over rows of the same partition whose
-    ``order_col`` is smaller (``inclusive``: smaller or equal).
-
-    ``order_col`` must be an integral column.  Rows with no earlier row get
-    NULL (``max``) or 0 (``sum``).
+    ``values`` maps a new column to ``(op, column)`` with ``op`` ``max`` or ``sum``;
+    a maximum of structs carries fields of the latest row.  ``order_cols`` must be
+    unique within a partition, and ``block`` must never fall as they rise.
+    ``inclusive`` counts the row itself.  Where no earlier row has a value, a
+    maximum is NULL and a sum 0.  Rows with a NULL in ``partition_cols`` see only
+    rows of their own block.
     """
-    agg = _OPS[op]
-    upper = 0 if inclusive else -1
-    blocked = block_ids(df, order_col, rows_per_block, bounds_source=bounds_source)
-    if blocked.schema["_block"].metadata.get("single_block"):
-        # The whole input fits in one block: a plain window over the
-        # partition keys is the same computation without the carry step.
-        plain = (Window.partitionBy(*partition_cols).orderBy(F.col(order_col))
-                 .rangeBetween(Window.unboundedPreceding, upper))
-        out = blocked.withColumn(out_col, agg(value_col).over(plain))
-        if op == "sum":
-            out = out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)))
-        return out.drop("_block")
-    # The blocked rows feed both the block totals and the in-block scan; a
-    # checkpoint in the shared checkpoint folder computes them once.
-    checkpoint_root(df.sparkSession)
-    blocked = blocked.checkpoint(eager=True)
     keys = [*partition_cols, "_block"]
-
-    per_block = blocked.groupBy(*keys).agg(agg(value_col).alias("_block_value"))
-    carry_w = Window.partitionBy(*partition_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*keys, agg("_block_value").over(carry_w).alias("_carry"))
-
-    in_w = (Window.partitionBy(*keys).orderBy(F.col(order_col))
-            .rangeBetween(Window.unboundedPreceding, upper))
-    local = blocked.withColumn("_local", agg(value_col).over(in_w))
-    joined = local.join(carry, on=keys, how="left")
-    if op == "max":
-        combined = F.greatest(F.col("_carry"), F.col("_local"))
-    else:
-        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    return joined.withColumn(out_col, combined).drop("_carry", "_local", "_block")
+    blocked = df.withColumn("_block", block)
+    totals = blocked.groupBy(*keys).agg(*[_OPS[op](col).alias(f"_total_{out}") for out, (op, col) in values.items()])
+    before = (Window.partitionBy(*partition_cols).orderBy("_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carries = totals.select(*keys, *[_OPS[op](f"_total_{out}").over(before).alias(f"_carry_{out}")
+                                     for out, (op, _) in values.items()])
+    inside = (Window.partitionBy(*keys).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = blocked.select("*", *[_OPS[op](col).over(inside).alias(f"_local_{out}")
+                                  for out, (op, col) in values.items()])
+
+    def combined(out: str, op: str) -> Column:
+        carry, own = F.col(f"_carry_{out}"), F.col(f"_local_{out}")
+        if op == "max":
+            return F.greatest(carry, own)
+        return F.coalesce(carry, F.lit(0)) + F.coalesce(own, F.lit(0))
+
+    return (local.join(carries, keys, "left")
+            .select(*df.columns, *[combined(out, op).alias(out) for out, (op, _) in values.items()]))

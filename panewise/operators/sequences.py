@@ -24,16 +24,15 @@ def _with_lookahead(df: DataFrame, ts_col: str, horizon_seconds: float, bucket_s
     bucket start are repeated in the previous bucket with ``_copy = true``."""
     if bucket_seconds < horizon_seconds:
         raise ValueError("the time bucket must be at least as long as the pattern horizon")
-    bucket = F.floor(F.unix_micros(ts_col) / F.lit(bucket_seconds * MICROS)).cast("bigint")
-    based = df.withColumn("_bucket", bucket).withColumn("_copy", F.lit(False))
-    offset = F.unix_micros(ts_col) - F.col("_bucket") * F.lit(bucket_seconds * MICROS)
-    near_start = offset < F.lit(int(horizon_seconds * MICROS))
+    micros = F.unix_micros(ts_col)
+    bucket = F.floor(micros / F.lit(bucket_seconds * MICROS)).cast("bigint")
+    near_start = micros - bucket * F.lit(bucket_seconds * MICROS) < F.lit(int(horizon_seconds * MICROS))
     if copy_when is not None:
         near_start = near_start & copy_when
-    copies = (based.where(near_start)
-              .withColumn("_bucket", F.col("_bucket") - 1)
-              .withColumn("_copy", F.lit(True)))
-    return based.unionByName(copies)
+    own = F.struct(bucket.alias("_bucket"), F.lit(False).alias("_copy"))
+    ahead = F.struct((bucket - 1).alias("_bucket"), F.lit(True).alias("_copy"))
+    places = F.when(near_start, F.array(own, ahead)).otherwise(F.array(own))
+    return df.select("*", F.inline(places))
 
 
 def adjacent_pairs(df: DataFrame, key_cols: list[str], ts_col: str, seq_col: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.time import utc_text
-from panewise.operators.prefix import running_aggregate
+from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
 from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
 from panewise.sources.logs import access_records, access_rejects
@@ -24,6 +24,8 @@ URL_SLIDE_SECONDS = 5
 TOP_N = 3
 # Watermark of the streaming form: 1 s disorder bound plus 60 s allowed lateness.
 LATENESS_SECONDS = 61
+# Records are put in log order within stretches of this length; arrival times ascend with ``seq``.
+ARRIVAL_BLOCK_SECONDS = 10
 
 
 def load_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -89,10 +91,10 @@ def late_access_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     window end plus 61 s.  Rows with all 120 windows closed are the ones a
     streaming ranking drops.
     """
-    records = load_records(spark, tables_dir, ["seq", "ts"])
-    seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], "seq", "_t",
-                             "_max_seen", op="max", inclusive=False,
-                             bounds_source=read_table(spark, tables_dir, "access_log"))
+    records = load_records(spark, tables_dir, ["seq", "arrival_ts", "ts"])
+    seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], ["seq"],
+                             time_block("arrival_ts", ARRIVAL_BLOCK_SECONDS), {"_max_seen": ("max", "_t")},
+                             inclusive=False)
     max_seen = F.timestamp_micros(F.col("_max_seen"))
     out = (seen.where(F.col("_max_seen").isNotNull())
            .select("seq", "ts", max_seen.alias("max_seen_ts"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panewise.functions.bitmap import bitmap_slot
 from panewise.functions.time import utc_day, utc_text
 from panewise.operators.distinct import approx_distinct, bitmap_distinct
-from panewise.operators.prefix import running_aggregate
+from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
 from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
 from panewise.sources.logs import behavior_records, behavior_rejects, behavior_rows
@@ -26,6 +26,8 @@ HOT_SLIDE_SECONDS = 300
 TOP_N = 3
 HOUR_SECONDS = 3600
 PAGE_VIEW = "pv"
+# Records are put in log order within stretches of this length; arrival times ascend with ``seq``.
+ARRIVAL_BLOCK_SECONDS = 10
 
 
 def load_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
@@ -123,10 +125,10 @@ def late_behavior_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     records earlier in the log (smaller ``seq``).  A window is closed to the
     record once that maximum reaches the window end.
     """
-    records = load_records(spark, tables_dir, ["seq", "ts", "behavior"])
-    seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], "seq", "_t",
-                             "_max_seen", op="max", inclusive=False,
-                             bounds_source=read_table(spark, tables_dir, "behavior_log"))
+    records = load_records(spark, tables_dir, ["seq", "arrival_ts", "ts", "behavior"])
+    seen = running_aggregate(records.withColumn("_t", F.unix_micros("ts")), [], ["seq"],
+                             time_block("arrival_ts", ARRIVAL_BLOCK_SECONDS), {"_max_seen": ("max", "_t")},
+                             inclusive=False)
     max_seen = F.timestamp_micros(F.col("_max_seen"))
     out = (seen.where((F.col("behavior") == PAGE_VIEW) & F.col("_max_seen").isNotNull())
            .select("seq", "ts", max_seen.alias("max_seen_ts"),
@@ -212,15 +214,14 @@ def running_bitmap_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     when it is the first sighting of its (hour, slot), and the flags are
     summed by a blocked running sum, so no hour lands in one task.
     """
-    views = load_page_views(spark, tables_dir, ["ts", "user_id"]).select(
-        "seq", "user_id",
+    views = load_page_views(spark, tables_dir, ["arrival_ts", "ts", "user_id"]).select(
+        "seq", "arrival_ts", "user_id",
         F.floor(F.unix_micros("ts") / F.lit(HOUR_SECONDS * 1_000_000)).cast("bigint").alias("_h"))
-    slot_group = Window.partitionBy("_h", "_slot")
-    flagged = (views.withColumn("_slot", bitmap_slot(F.col("user_id")))
-               .withColumn("_inc", (F.col("seq") == F.min("seq").over(slot_group)).cast("int"))
-               .drop("_slot"))
-    running = running_aggregate(flagged, ["_h"], "seq", "_inc", "_count", op="sum", inclusive=True,
-                                bounds_source=read_table(spark, tables_dir, "behavior_log"))
+    firsts = (views.groupBy("_h", bitmap_slot(F.col("user_id")).alias("_slot")).agg(F.min("seq").alias("seq"))
+              .select("seq", F.lit(1).alias("_first")))
+    flagged = views.join(firsts, "seq", "left")
+    running = running_aggregate(flagged, ["_h"], ["seq"], time_block("arrival_ts", ARRIVAL_BLOCK_SECONDS),
+                                {"_count": ("sum", "_first")})
     return running.select("seq", *_hour_bounds(with_end=False), "user_id",
                           F.col("_count").cast("bigint").alias("running_bitmap_visitors"))
 

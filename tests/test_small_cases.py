@@ -312,11 +312,10 @@ def test_running_aggregate_blocks_match_plain_scan(spark):
     rng = random.Random(5)
     rows = [(seq, rng.choice(["x", "y"]), rng.randrange(0, 1000)) for seq in rng.sample(range(10_000), 400)]
     df = spark.createDataFrame(rows, "seq bigint, part string, v bigint")
-    # Tiny blocks force many blocks, so carries between blocks are exercised.
+    # Short blocks, so that values are carried over many of them.
+    best_so_far = running_aggregate(df, [], ["seq"], F.floor(F.col("seq") / 500), {"m": ("max", "v")}, inclusive=False)
     got = {r["seq"]: (r["m"], r["s"]) for r in
-           running_aggregate(running_aggregate(df, [], "seq", "v", "m", op="max", inclusive=False,
-                                               rows_per_block=37),
-                             ["part"], "seq", "v", "s", op="sum", rows_per_block=29).collect()}
+           running_aggregate(best_so_far, ["part"], ["seq"], F.floor(F.col("seq") / 300), {"s": ("sum", "v")}).collect()}
     ordered = sorted(rows)
     best, sums = None, {}
     for seq, part, v in ordered:
@@ -325,16 +324,13 @@ def test_running_aggregate_blocks_match_plain_scan(spark):
         best = v if best is None else max(best, v)
 
 
-def test_block_ids_capped_count_keeps_order(spark):
-    from panewise.operators.prefix import block_ids
-    rng = random.Random(8)
-    # Repeated keys must share a block; the cap turns 300 one-row blocks into at most 7.
-    keys = [rng.randrange(0, 120) for _ in range(300)]
-    df = spark.createDataFrame([(k,) for k in keys], "key bigint")
-    got = sorted((r["key"], r["_block"]) for r in block_ids(df, "key", rows_per_block=1, max_blocks=7).collect())
-    assert len({b for _, b in got}) <= 7
-    assert all(b1 <= b2 for (_, b1), (_, b2) in zip(got, got[1:]))
-    assert all(len({b for k2, b in got if k2 == k}) == 1 for k in set(keys))
+def test_login_burst_with_hundreds_of_failures_at_one_instant(spark):
+    # Made-up login events: 300 failures in the same microsecond, then a success long after.
+    at = dt.datetime(2025, 9, 2, 8)
+    rows = [(5, seq, at, True) for seq in range(300)] + [(5, 300, at + dt.timedelta(minutes=5), False)]
+    events = spark.createDataFrame(rows, "user_id bigint, seq bigint, ts timestamp, failed boolean")
+    got = counter_timer_warnings(events, "user_id", "ts", "seq", F.col("failed")).collect()
+    assert [tuple(r) for r in got] == [(5, at + dt.timedelta(seconds=2), 300)]
 
 
 def test_bitmap_slot_extremes(spark):
