@@ -21,3 +21,12 @@ LOGIN_FAIL_PAIRS_BY_IP_SQL = _PAIRS.format(
 HOURLY_LOGIN_OUTCOMES_SQL = f"""SELECT {bound(epoch_index('ts', 3600), 3600)} AS window_start, event_type,
   count(*) AS events, count(DISTINCT user_id) AS users, count(DISTINCT ip) AS ips
 FROM login_events GROUP BY ALL"""
+
+BREACHED_LOGINS_SQL = """WITH o AS (
+    SELECT *, coalesce(lag(event_type) OVER w = 'fail' AND epoch_us(ts) - epoch_us(lag(ts) OVER w) < 2000000, false)
+      AS continues
+    FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+  c AS (SELECT *, sum((NOT continues)::INT) OVER (PARTITION BY user_id ORDER BY ts, seq) AS chain FROM o),
+  r AS (SELECT *, row_number() OVER w - 1 AS failures, first_value(ts) OVER w AS first_fail_ts
+    FROM c WINDOW w AS (PARTITION BY user_id, chain ORDER BY ts, seq))
+SELECT seq, user_id, ts, ip, failures, first_fail_ts FROM r WHERE event_type = 'success' AND failures > 2"""

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.time import utc_day
+from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.windows import sliding_counts
 from panewise.sources.tables import read_table
 
 CHANNEL_WINDOW_SECONDS = 3600
 CHANNEL_SLIDE_SECONDS = 10
-UNINSTALL = "uninstall"
+CLICK, INSTALL, UNINSTALL = "click", "install", "uninstall"
+# One user's actions are ordered within stretches of this length.
+ATTRIBUTION_BLOCK_SECONDS = 3600
 
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +49,24 @@ def channel_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("user_id").alias("users"),
                  F.count_if(F.col("behavior") == "install").alias("installs"),
                  F.count_if(F.col("behavior") == UNINSTALL).alias("uninstalls")))
+
+
+def credited_installs(events: DataFrame) -> DataFrame:
+    """Every install with the user's last promotion click before it, if any.
+
+    Clicks and installs are ordered by ``(ts, seq)``.  Installs without a user have no
+    click, and a click without a channel is not replaced by an older one.
+    """
+    actions = events.where(F.col("behavior").isin(CLICK, INSTALL)).withColumn(
+        "_click", F.when((F.col("behavior") == CLICK) & F.col("user_id").isNotNull(),
+                         F.struct("ts", "seq", "channel")))
+    seen = running_aggregate(actions, ["user_id"], ["ts", "seq"], time_block("ts", ATTRIBUTION_BLOCK_SECONDS),
+                             {"_last_click": ("max", "_click")}, inclusive=False)
+    return seen.where(F.col("behavior") == INSTALL).select(
+        "seq", "user_id", "ts", "channel", F.col("_last_click.seq").alias("click_seq"),
+        F.col("_last_click.ts").alias("click_ts"), F.col("_last_click.channel").alias("click_channel"))
+
+
+def install_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit every install to the channel of the user's last click before it."""
+    return credited_installs(load_events(spark, tables_dir))

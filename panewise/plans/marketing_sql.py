@@ -12,3 +12,11 @@ CHANNEL_DAILY_USERS_SQL = """SELECT CAST(ts AS DATE) AS day, channel, count(*) A
   count(*) FILTER (WHERE behavior = 'install') AS installs,
   count(*) FILTER (WHERE behavior = 'uninstall') AS uninstalls
 FROM marketing_events GROUP BY ALL"""
+
+INSTALL_ATTRIBUTION_SQL = """WITH w AS (
+    SELECT *, max(CASE WHEN behavior = 'click' THEN (ts, seq) END) OVER (
+      PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_click
+    FROM marketing_events)
+SELECT i.seq, i.user_id, i.ts, i.channel, c.seq AS click_seq, c.ts AS click_ts, c.channel AS click_channel
+FROM w i LEFT JOIN marketing_events c ON i.user_id IS NOT NULL AND c.seq = i.last_click[2]
+WHERE i.behavior = 'install'"""

@@ -1,8 +1,8 @@
-"""Web-server, order, marketing, ad and login jobs against their reference SQL (sf0.01)."""
+"""Web-server, order, marketing, ad, login and visitor jobs against their reference SQL (sf0.01)."""
 
 import pytest
 
-from panewise.plans import access, access_sql, ads, ads_sql, logins, logins_sql
+from panewise.plans import access, access_sql, ads, ads_sql, journeys, journeys_sql, logins, logins_sql
 from panewise.plans import marketing, marketing_sql, orders, orders_sql
 from tests.conftest import assert_same_rows
 
@@ -32,6 +32,11 @@ CASES = [
     (logins, "login_fail_pairs", logins_sql.LOGIN_FAIL_PAIRS_SQL),
     (logins, "login_fail_pairs_by_ip", logins_sql.LOGIN_FAIL_PAIRS_BY_IP_SQL),
     (logins, "hourly_login_outcomes", logins_sql.HOURLY_LOGIN_OUTCOMES_SQL),
+    (logins, "breached_logins", logins_sql.BREACHED_LOGINS_SQL),
+    (marketing, "install_attribution", marketing_sql.INSTALL_ATTRIBUTION_SQL),
+    (journeys, "visitor_sessions", journeys_sql.VISITOR_SESSIONS_SQL),
+    (journeys, "item_purchase_funnel", journeys_sql.ITEM_PURCHASE_FUNNEL_SQL),
+    (journeys, "visitor_retention", journeys_sql.VISITOR_RETENTION_SQL),
 ]
 
 
