@@ -86,3 +86,31 @@ def first_follower(df: DataFrame, key_cols: list[str], ts_col: str, seq_col: str
     keep = [c for c in df.columns]
     return starts.select(*keep, ok.alias("matched"),
                          *[F.when(ok, F.col(f"_follower.{c}")).alias(f"end_{c}") for c in cols])
+
+
+def idle_ends(df: DataFrame, key_cols: list[str], ts_col: str, seq_col: str,
+              is_start: Column, is_end: Column, within_seconds: float,
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The end events that ``first_follower`` pairs with no start event.
+
+    An end event is paired when a start lies between the end event before it and
+    itself, less than ``within_seconds`` back. So the events of the last ``within_seconds``
+    of a bucket are repeated in the next one, and only the latest start and end are compared.
+    """
+    flagged = (df.withColumn("_start", is_start).withColumn("_end", is_end)
+               .where(F.col("_start") | F.col("_end")))
+    micros, length = F.unix_micros(ts_col), F.lit(bucket_seconds * MICROS)
+    bucket = F.floor(micros / length).cast("bigint")
+    near_stop = (bucket + 1) * length - micros <= F.lit(int(within_seconds * MICROS))
+    own = F.struct(bucket.alias("_bucket"), F.lit(False).alias("_copy"))
+    later = F.struct((bucket + 1).alias("_bucket"), F.lit(True).alias("_copy"))
+    spread = flagged.select("*", F.inline(F.when(near_stop, F.array(own, later)).otherwise(F.array(own))))
+    earlier = (Window.partitionBy(*key_cols, "_bucket").orderBy(ts_col, seq_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    place = F.struct(ts_col, seq_col)
+    seen = (spread.withColumn("_last_start", F.max(F.when(F.col("_start"), place)).over(earlier))
+            .withColumn("_last_end", F.max(F.when(F.col("_end"), place)).over(earlier))
+            .where(F.col("_end") & ~F.col("_copy")))
+    recent = micros - F.unix_micros(f"_last_start.{ts_col}") < F.lit(int(within_seconds * MICROS))
+    unclaimed = F.col("_last_end").isNull() | (F.col("_last_start") > F.col("_last_end"))
+    return seen.where(~F.coalesce(recent & unclaimed, F.lit(False))).select(*df.columns)

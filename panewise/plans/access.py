@@ -4,6 +4,9 @@ Input records are the valid lines of ``access_log``, one per distinct
 ``seq``, with event time converted to UTC from each line's own offset.
 Every method and URL counts, assets included; URLs and addresses are
 compared as exact text.
+
+Jobs with an ``output_dir`` write their tables there (see ``panewise.outputs``),
+the log's invalid lines as ``rejects`` among them, and return the result table.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from panewise.functions.time import utc_text
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
 from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
-from panewise.sources.logs import access_records, access_rejects
+from panewise.outputs import OutputFolder, log_records
+from panewise.sources.logs import ACCESS_COLUMNS, access_records, access_rejects
 from panewise.sources.tables import read_table
 
 # Ranking windows: ten minutes sliding by five seconds; top three.
@@ -33,13 +37,16 @@ def load_records(spark: SparkSession, tables_dir: str, columns: list[str] | None
     return access_records(read_table(spark, tables_dir, "access_log"), columns)
 
 
-def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request records, one per distinct ``seq`` with a valid line."""
-    return load_records(spark, tables_dir)
+def ingest_access_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed request records, one per distinct ``seq`` with a valid line; writes ``records`` and ``rejects``."""
+    out = OutputFolder(spark, output_dir, "access_log")
+    return out.write("records", log_records(spark, tables_dir, "access_log", ACCESS_COLUMNS, out))
 
 
-def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return access_rejects(read_table(spark, tables_dir, "access_log"))
+def access_log_rejects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Records whose line cannot be parsed, with the stored line and a reason; writes ``rejects``."""
+    raw = read_table(spark, tables_dir, "access_log")
+    return OutputFolder(spark, output_dir, "access_log").write("rejects", access_rejects(raw))
 
 
 def url_window_counts_from(records: DataFrame) -> DataFrame:
@@ -52,16 +59,23 @@ def url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_window_counts_from(load_records(spark, tables_dir, ["seq", "ts", "url"]))
 
 
-def hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top three URLs per sliding window; ties to the smaller URL in code-point order."""
-    counts = url_window_counts_from(load_records(spark, tables_dir, ["seq", "ts", "url"]))
-    ranked = top_n(counts, ["window_end"], [F.desc("hits"), F.asc("url")], TOP_N)
+def hot_urls_from(records: DataFrame, n: int = TOP_N) -> DataFrame:
+    ranked = top_n(url_window_counts_from(records), ["window_end"], [F.desc("hits"), F.asc("url")], n)
     return ranked.select("window_start", "window_end", "rank", "url", "hits")
 
 
+def hot_urls(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Top three URLs per sliding window; ties to the smaller URL in code-point order.
+
+    Writes ``ranking`` and ``rejects``.
+    """
+    out = OutputFolder(spark, output_dir, "hot_urls")
+    return out.write("ranking", hot_urls_from(log_records(spark, tables_dir, "access_log", ["seq", "ts", "url"], out)))
+
+
 def hot_urls_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One printable leaderboard per window of the hot-URL ranking."""
-    ranked = hot_urls(spark, tables_dir)
+    ranked = hot_urls_from(load_records(spark, tables_dir, ["seq", "ts", "url"]))
     line = F.format_string("No.%d: url=%s hits=%d", F.col("rank"), F.col("url"), F.col("hits"))
     header = F.concat(F.lit("window_end: "), utc_text(F.col("window_end")))
     return leaderboard_text(ranked, ["window_end"], "rank", line, header)

@@ -4,6 +4,9 @@ Clicks of one user on one ad are numbered per UTC day in ``(ts, seq)``
 order.  Positions 1-100 are accepted, position 101 raises the group's one
 blacklist warning, and later clicks are dropped silently.  The cap resets at
 each UTC midnight of event time.
+
+Jobs with an ``output_dir`` write their tables there (see ``panewise.outputs``),
+the blacklist warnings as a table of their own.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from panewise.functions.time import utc_day
 from panewise.operators.caps import ordered_positions
 from panewise.operators.ranking import top_n
 from panewise.operators.windows import sliding_counts, tumbling_agg
+from panewise.outputs import OutputFolder, stored
+from panewise.session import scratch_path
 from panewise.sources.tables import read_table
 
 DAILY_CAP = 100
@@ -50,15 +55,26 @@ def accepted_clicks_from(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
 
 def blacklist_warnings_from(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
     """Side output: one warning per group that passed the cap, at its (cap+1)-th click."""
-    warned = cap_status_from(clicks, cap).where(F.col("status") == WARNED)
-    return warned.select("user_id", "ad_id", "day", F.col("ts").alias("warned_at"),
-                         F.col("seq").alias("warned_seq"), F.col("clicks").cast("bigint").alias("clicks"))
+    return warnings_of(cap_status_from(clicks, cap))
+
+
+def warnings_of(status: DataFrame) -> DataFrame:
+    """The blacklist warnings among clicks tagged by ``cap_status_from``."""
+    return status.where(F.col("status") == WARNED).select(
+        "user_id", "ad_id", "day", F.col("ts").alias("warned_at"),
+        F.col("seq").alias("warned_seq"), F.col("clicks").cast("bigint").alias("clicks"))
 
 
-def ad_click_cap_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every click tagged accepted, warned or dropped under the daily cap."""
-    return cap_status_from(load_clicks(spark, tables_dir)).select(
-        "seq", "user_id", "ad_id", "day", "position", "status")
+def ad_click_cap_status(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every click tagged accepted, warned or dropped under the daily cap.
+
+    Writes ``accepted`` (the clicks unchanged) and ``warnings``.
+    """
+    out = OutputFolder(spark, output_dir, "ad_click_cap")
+    status = stored(cap_status_from(load_clicks(spark, tables_dir)), scratch_path(spark, "click-status"), ("status",))
+    out.write("accepted", status.where(F.col("status") == ACCEPTED).select(*CLICK_COLUMNS))
+    out.write("warnings", warnings_of(status))
+    return status.select("seq", "user_id", "ad_id", "day", "position", "status")
 
 
 def ad_clicks_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +82,10 @@ def ad_clicks_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_clicks_from(load_clicks(spark, tables_dir))
 
 
-def ad_blacklist_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return blacklist_warnings_from(load_clicks(spark, tables_dir))
+def ad_blacklist_warnings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One warning per user, ad and day with more clicks than the cap; writes ``warnings``."""
+    out = OutputFolder(spark, output_dir, "ad_blacklist")
+    return out.write("warnings", blacklist_warnings_from(load_clicks(spark, tables_dir)))
 
 
 def ad_daily_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +104,12 @@ def province_counts_from(accepted: DataFrame) -> DataFrame:
     return counts.select("window_start", "window_end", "province", "clicks")
 
 
-def ad_province_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Capped clicks per province in 1 h windows sliding by 5 s."""
-    return province_counts_from(accepted_clicks_from(load_clicks(spark, tables_dir)))
+def ad_province_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Capped clicks per province in 1 h windows sliding by 5 s; writes ``counts`` and ``warnings``."""
+    out = OutputFolder(spark, output_dir, "ad_province_counts")
+    clicks = load_clicks(spark, tables_dir)
+    out.write("warnings", blacklist_warnings_from(clicks))
+    return out.write("counts", province_counts_from(accepted_clicks_from(clicks)))
 
 
 def ad_province_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ Input records are the valid lines of ``behavior_log``, one per distinct
 ``seq`` (see ``panewise.sources.logs``).  A page view is a record whose
 behaviour is exactly ``pv``.  Every record counts however late it arrived:
 these are the corrected results of the whole input.
+
+Jobs with an ``output_dir`` write their tables there (see ``panewise.outputs``),
+the log's invalid lines as ``rejects`` among them, and return the result table.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from panewise.operators.distinct import approx_distinct, bitmap_distinct
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
 from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
-from panewise.sources.logs import behavior_records, behavior_rejects, behavior_rows
+from panewise.outputs import OutputFolder, log_records, log_rows
+from panewise.sources.logs import BEHAVIOR_COLUMNS, behavior_records, behavior_rejects, behavior_rows
+from panewise.streaming.sinks import KeyedTable
 from panewise.sources.tables import read_table
 
 # Trending windows: one hour, sliding by five minutes; the top three per window.
@@ -52,14 +57,16 @@ def page_views_of(records: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ ingestion
-def ingest_behavior_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed behaviour records, one per distinct ``seq`` with a valid line."""
-    return load_records(spark, tables_dir)
+def ingest_behavior_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed behaviour records, one per distinct ``seq`` with a valid line; writes ``records`` and ``rejects``."""
+    out = OutputFolder(spark, output_dir, "behavior_log")
+    return out.write("records", log_records(spark, tables_dir, "behavior_log", BEHAVIOR_COLUMNS, out))
 
 
-def behavior_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose line cannot be parsed, with the stored line and a reason."""
-    return behavior_rejects(read_table(spark, tables_dir, "behavior_log"))
+def behavior_log_rejects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Records whose line cannot be parsed, with the stored line and a reason; writes ``rejects``."""
+    raw = read_table(spark, tables_dir, "behavior_log")
+    return OutputFolder(spark, output_dir, "behavior_log").write("rejects", behavior_rejects(raw))
 
 
 # ------------------------------------------------------------ trending
@@ -88,9 +95,14 @@ def _rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 
-def hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top three most-viewed items per 1 h window sliding by 5 min; ties to the smaller id."""
-    return _rank_items(_item_counts(load_page_views(spark, tables_dir, ["ts", "item_id"])))
+def hot_items(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Top three most-viewed items per 1 h window sliding by 5 min; ties to the smaller id.
+
+    Writes ``ranking`` and ``rejects``.
+    """
+    out = OutputFolder(spark, output_dir, "hot_items")
+    records = log_records(spark, tables_dir, "behavior_log", ["seq", "ts", "item_id", "behavior"], out)
+    return out.write("ranking", hot_items_from(records))
 
 
 def hot_items_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +124,7 @@ def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One printable leaderboard per window of the hot-item ranking."""
-    ranked = hot_items(spark, tables_dir)
+    ranked = _rank_items(_item_counts(load_page_views(spark, tables_dir, ["ts", "item_id"])))
     line = F.format_string("No.%d: item_id=%d views=%d", F.col("rank"), F.col("item_id"), F.col("views"))
     header = F.concat(F.lit("window_end: "), utc_text(F.col("window_end")))
     return leaderboard_text(ranked, ["window_end"], "rank", line, header)
@@ -143,9 +155,11 @@ def hourly_page_views_from(records: DataFrame) -> DataFrame:
                         [F.count(F.lit(1)).alias("page_views")])
 
 
-def hourly_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page views per UTC clock hour."""
-    return hourly_page_views_from(load_page_views(spark, tables_dir, ["ts", "behavior"]))
+def hourly_page_views(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Page views per UTC clock hour; writes ``page_views`` and ``rejects``."""
+    out = OutputFolder(spark, output_dir, "hourly_page_views")
+    records = log_records(spark, tables_dir, "behavior_log", ["seq", "ts", "behavior"], out)
+    return out.write("page_views", hourly_page_views_from(records))
 
 
 def hourly_unique_visitors_from(records: DataFrame) -> DataFrame:
@@ -153,9 +167,11 @@ def hourly_unique_visitors_from(records: DataFrame) -> DataFrame:
                         [F.count_distinct("user_id").alias("visitors")])
 
 
-def hourly_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct page-viewing users per UTC clock hour."""
-    return hourly_unique_visitors_from(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
+def hourly_unique_visitors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Exact distinct page-viewing users per UTC clock hour; writes ``visitors`` and ``rejects``."""
+    out = OutputFolder(spark, output_dir, "hourly_unique_visitors")
+    rows = log_rows(spark, tables_dir, "behavior_log", ["ts", "user_id", "behavior"], out)
+    return out.write("visitors", hourly_unique_visitors_from(rows))
 
 
 def _hour_slots(records: DataFrame) -> DataFrame:
@@ -175,9 +191,19 @@ def hourly_unique_visitors_bitmap_from(records: DataFrame) -> DataFrame:
     return counts.select(*_hour_bounds(), "bitmap_visitors")
 
 
-def hourly_unique_visitors_bitmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct page-viewing users per hour as occupied slots of a 2^29-bit one-hash bitmap."""
-    return hourly_unique_visitors_bitmap_from(load_view_rows(spark, tables_dir, ["ts", "user_id", "behavior"]))
+def hourly_unique_visitors_bitmap(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                                  hours_path: str | None = None) -> DataFrame:
+    """Distinct page-viewing users per hour as occupied slots of a 2^29-bit one-hash bitmap.
+
+    Writes ``rejects`` and replaces the counted hours in the keyed table at ``hours_path``
+    (by default ``hours`` in the output folder), which later runs can share.
+    """
+    out = OutputFolder(spark, output_dir, "hourly_unique_visitors_bitmap")
+    rows = log_rows(spark, tables_dir, "behavior_log", ["ts", "user_id", "behavior"], out)
+    hours = KeyedTable(hours_path or f"{out.path}/hours", ["window_end"], lambda df: utc_day(df["window_start"]))
+    counts = hourly_unique_visitors_bitmap_from(rows)
+    hours.upsert(counts)
+    return hours.read(spark, counts.schema)
 
 
 def unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from panewise.operators.bursts import counter_timer_warnings
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.sequences import adjacent_pairs
 from panewise.operators.windows import tumbling_agg
+from panewise.outputs import OutputFolder
 from panewise.session import checkpoint_root
 from panewise.sources.tables import read_table
 
@@ -38,9 +39,10 @@ def fail_pairs_from(events: DataFrame, within_seconds: float = PAIR_WITHIN_SECON
     return pairs.select("user_id", "first_ts", "first_seq", "last_ts", "last_seq")
 
 
-def login_fail_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A failure immediately followed by another failure of the same user less than 2 s later."""
-    return fail_pairs_from(load_events(spark, tables_dir))
+def login_fail_pairs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A failure immediately followed by another failure of the same user less than 2 s later; writes ``warnings``."""
+    out = OutputFolder(spark, output_dir, "login_fail_pairs")
+    return out.write("warnings", fail_pairs_from(load_events(spark, tables_dir)))
 
 
 def login_fail_pairs_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,11 +53,12 @@ def login_fail_pairs_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("ip", "first_ts", "first_seq", "first_user_id", "last_ts", "last_seq", "last_user_id")
 
 
-def login_fail_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warnings of the failed-login counter when a 2 s timer finds more than two failures."""
+def login_fail_bursts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Warnings of the failed-login counter when a 2 s timer finds more than two failures; writes ``warnings``."""
     events = load_events(spark, tables_dir)
-    return counter_timer_warnings(events, "user_id", "ts", "seq", _is_fail(),
-                                  BURST_THRESHOLD, BURST_TIMER_SECONDS)
+    out = OutputFolder(spark, output_dir, "login_fail_bursts")
+    return out.write("warnings", counter_timer_warnings(events, "user_id", "ts", "seq", _is_fail(),
+                                                        BURST_THRESHOLD, BURST_TIMER_SECONDS))
 
 
 def hourly_login_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +94,12 @@ def breaches_from(events: DataFrame, more_than: int = BURST_THRESHOLD,
             .select("last.seq", "user_id", "last.ts", "last.ip", "failures", F.col("chain.ts").alias("first_fail_ts")))
 
 
-def breached_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful logins that end a burst of failed ones: perhaps a guessed password."""
-    return breaches_from(load_events(spark, tables_dir))
+def breached_logins(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Successful logins that end a burst of failed ones: perhaps a guessed password.
+
+    Writes ``alerts`` and prints the first of them to the console.
+    """
+    out = OutputFolder(spark, output_dir, "breached_logins")
+    alerts = out.write("alerts", breaches_from(load_events(spark, tables_dir)))
+    alerts.write.format("console").mode("append").option("truncate", "false").save()
+    return alerts

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panewise.functions.time import utc_day
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.windows import sliding_counts
+from panewise.outputs import OutputFolder
 from panewise.sources.tables import read_table
 
 CHANNEL_WINDOW_SECONDS = 3600
@@ -36,9 +37,10 @@ def channel_behavior_counts_from(events: DataFrame) -> DataFrame:
     return counts.select("window_start", "window_end", "channel", "behavior", "events")
 
 
-def channel_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Actions per channel and type, without uninstalls, in 1 h windows sliding by 10 s."""
-    return channel_behavior_counts_from(load_events(spark, tables_dir))
+def channel_behavior_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Actions per channel and type, without uninstalls, in 1 h windows sliding by 10 s; writes ``counts``."""
+    out = OutputFolder(spark, output_dir, "channel_behavior_counts")
+    return out.write("counts", channel_behavior_counts_from(load_events(spark, tables_dir)))
 
 
 def channel_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:

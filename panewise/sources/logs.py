@@ -281,3 +281,23 @@ def rejects_of(parsed: DataFrame, log_name: str) -> DataFrame:
     else:
         reason = F.col("reason")
     return bad.select("seq", "arrival_ts", "line", reason.alias("reason"))
+
+
+LOGS = {
+    "behavior_log": (parse_behavior_log, behavior_rejects),
+    "access_log": (parse_access_log, access_rejects),
+    "order_log": (parse_order_log, order_rejects),
+}
+
+
+def split_log(raw: DataFrame, log_name: str, columns: list[str]) -> DataFrame:
+    """Every row of a raw log: ``valid``, the typed columns asked for, and the raw row as ``rejected`` if invalid."""
+    parse, _ = LOGS[log_name]
+    return parse(raw).select("valid", *columns,
+                             F.when(~F.col("valid"), F.struct("seq", "arrival_ts", "line")).alias("rejected"))
+
+
+def log_rejects(raw: DataFrame, log_name: str) -> DataFrame:
+    """The invalid records of a raw log, one per ``seq``, each with a reason."""
+    _, rejects = LOGS[log_name]
+    return rejects(raw)

@@ -5,10 +5,11 @@
   rewrites the same folder, giving exactly-once output on top of the
   checkpointed offsets.
 * ``KeyedTable`` - a table holding one row per key.  A batch of new rows is
-  merged with the stored rows of the partitions it touches and those
-  partitions are replaced (dynamic partition overwrite), so the table never
-  holds two rows for one key.  Merges are idempotent: replacing by key with
-  the latest full value, or an idempotent combine (union, bitwise or).
+  merged with the stored rows of the partitions it touches, and these
+  partitions are written anew, beside the old ones.  Readers take the newest
+  finished version of each partition, so a crash at any point leaves the
+  stored rows as they were.  Merges are idempotent: replacing by key with the
+  latest full value, or an idempotent combine (bitwise or).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -79,27 +81,62 @@ class KeyedTable:
         self.partition_of = partition_of
         self.merge = merge or replace_by_key(keys)
 
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+    def _newest(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """Folder of the newest finished version of every partition, of batches before ``before`` if given."""
+        finished = {os.path.basename(os.path.dirname(p)) for p in _glob(spark, f"{self.path}/version=*/_SUCCESS")}
+        newest = {}
+        for folder in sorted(_glob(spark, f"{self.path}/version=*/_part=*")):
+            version, part = folder.split("/")[-2:]
+            if version in finished and (before is None or _batch_of(version) < before):
+                newest[part] = folder
+        return newest
+
+    def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
+        """Merge new rows into the table; a replayed ``batch_id`` starts from the versions before it.
+
+        Without a ``batch_id`` the rows follow everything stored.
+        """
         spark = updates.sparkSession
+        if batch_id is None:
+            batch_id = 1 + max((_batch_of(f.split("/")[-2]) for f in self._newest(spark).values()), default=-1)
         staged = updates.withColumn("_part", self.partition_of(updates)).persist()
         try:
-            if not staged.take(1):
+            if staged.isEmpty():
                 return
-            if _exists(spark, self.path):
-                parts = staged.select("_part").distinct()
-                stored = spark.read.parquet(self.path).join(parts, "_part", "left_semi")
-                merged = self.merge(stored.drop("_part"), staged.drop("_part"))
-            else:
-                merged = staged.drop("_part")
-            # Materialise before replacing the partitions that were read.
-            merged = merged.withColumn("_part", self.partition_of(merged)).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_part").parquet(self.path))
+            merged = staged.drop("_part")
+            folders = self._newest(spark, before=batch_id)
+            if folders:
+                # A batch touches few partitions (days); their names let Spark skip the files of all others.
+                parts = [r["_part"] for r in staged.select("_part").distinct().collect()]
+                touched = F.col("_part").isin([p for p in parts if p is not None])
+                if None in parts:
+                    touched = F.coalesce(touched, F.lit(True))
+                stored = (spark.read.schema(staged.schema).option("basePath", self.path)
+                          .parquet(*folders.values()).where(touched))
+                merged = self.merge(stored.select(*merged.columns), merged)
+            (merged.withColumn("_part", self.partition_of(merged)).write.partitionBy("_part")
+             .parquet(f"{self.path}/version={batch_id:012d}-{os.urandom(4).hex()}"))
         finally:
             staged.unpersist()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("_part")
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The stored rows; a table never written to is empty if ``schema`` is given, else an error."""
+        folders = self._newest(spark)
+        if folders:
+            return spark.read.parquet(*folders.values())
+        if schema is None:
+            raise FileNotFoundError(self.path)
+        return spark.createDataFrame([], schema)
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
+
+
+def _batch_of(version: str) -> int:
+    return int(version.removeprefix("version=").split("-")[0])
 
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -114,20 +151,6 @@ def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFram
     return merge
 
 
-def union_distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).distinct()
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """``KeyedTable`` cuts lineage with ``checkpoint()``; make sure a folder is set."""
-    from panewise.session import checkpoint_root
-    checkpoint_root(spark)
-
-
-def folder(root: str, *names: str) -> str:
-    return os.path.join(root, *names)
-
-
 def start_console(df: DataFrame, label: str | None = None, mode: str = "append", checkpoint_path: str | None = None):
     """Print a stream's results, optionally tagged with a label column."""
     out = df.select(F.lit(label).alias("label"), "*") if label else df
