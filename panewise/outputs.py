@@ -31,18 +31,22 @@ class OutputFolder:
         return stored(rows, f"{self.path}/{name}")
 
 
-def log_rows(spark: SparkSession, tables_dir: str, log_name: str, columns: list[str], out: OutputFolder) -> DataFrame:
-    """The valid rows of a log; its invalid lines go to the table ``rejects``.
+def parsed_rows(raw: DataFrame, log_name: str, columns: list[str], out: OutputFolder) -> DataFrame:
+    """The valid rows of a raw log; its invalid lines go to the table ``rejects``.
 
     The log is read and parsed once, into a scratch table of the asked columns. A
     re-landed record is one row of ``rejects`` but still repeats among the valid rows.
     """
-    lines = stored(split_log(read_table(spark, tables_dir, log_name), log_name, columns),
-                   scratch_path(spark, f"{log_name}-lines"), ("valid",))
+    lines = stored(split_log(raw, log_name, columns), scratch_path(raw.sparkSession, f"{log_name}-lines"), ("valid",))
     out.write("rejects", log_rejects(lines.where("NOT valid").select("rejected.*"), log_name))
     return lines.where("valid").select(*columns)
 
 
+def log_rows(spark: SparkSession, tables_dir: str, log_name: str, columns: list[str], out: OutputFolder) -> DataFrame:
+    """``parsed_rows`` of a log in a tables folder."""
+    return parsed_rows(read_table(spark, tables_dir, log_name), log_name, columns, out)
+
+
 def log_records(spark: SparkSession, tables_dir: str, log_name: str, columns: list[str],
                 out: OutputFolder) -> DataFrame:
     """``log_rows`` with one row per ``seq``, which must be among the columns."""

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from panewise.operators.sequences import first_follower, idle_ends
 from panewise.operators.windows import tumbling_agg
-from panewise.outputs import OutputFolder, log_records, stored
+from panewise.outputs import OutputFolder, log_records, parsed_rows, stored
 from panewise.sources.logs import ORDER_COLUMNS, order_records, order_rejects, parse_order_log
 from panewise.session import scratch_path
 from panewise.sources.tables import read_table
+from panewise.sources.text_files import numbered_lines
 
 PAY_WITHIN_SECONDS = 15
 PAID, TIMEOUT = "paid", "timeout"
@@ -44,6 +45,21 @@ def order_log_rejects(spark: SparkSession, tables_dir: str, output_dir: str | No
     return OutputFolder(spark, output_dir, "order_log").write("rejects", order_rejects(raw))
 
 
+def order_events_from_text(spark: SparkSession, text_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Order events of plain text log files, with their place: ``log_hour`` and ``line_no``.
+
+    The files lie in folders ``hour=<hours since 1970, UTC>``, one per folder. Equal lines each
+    give an event. Writes ``events`` and ``rejects``, where ``seq`` is the line number and
+    ``arrival_ts`` the hour.
+    """
+    out = OutputFolder(spark, output_dir, "order_text")
+    lines = numbered_lines(spark, text_dir).select(
+        F.col("line_no").alias("seq"), F.timestamp_seconds(F.col("hour").cast("bigint") * 3600).alias("arrival_ts"), "line")
+    events = parsed_rows(lines, "order_log", ORDER_COLUMNS, out)
+    return out.write("events", events.withColumnsRenamed({"arrival_ts": "log_hour", "seq": "line_no"}).select(
+        "log_hour", "line_no", "order_id", "event_type", "tx_id", "ts"))
+
+
 def payment_results_from(records: DataFrame, within_seconds: float = PAY_WITHIN_SECONDS) -> DataFrame:
     """One row per create record with its status and settling pay."""
     events = records.select("order_id", "ts", "seq", "event_type", "tx_id")
