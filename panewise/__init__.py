@@ -2,8 +2,8 @@
 
 The package turns raw behaviour, web-server and order logs plus typed marketing,
 ad-click and login events into trending rankings, page-view and visitor counts,
-click caps, login alerts and order-payment outcomes.  Every job is a lazy
-DataFrame plan; nothing is collected to the Spark driver.
+click caps, login alerts and order-payment outcomes.  Some jobs write tables, or
+cut long plans with checkpoints, before they return; the others are lazy plans.
 
 Sub-packages:
 
@@ -15,6 +15,8 @@ Sub-packages:
   scans, lateness).
 * ``plans``      - the analytics jobs, one function per result table.
 * ``streaming``  - the Structured Streaming forms of the jobs.
+
+``outputs`` holds the tables that batch jobs write.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
