@@ -1,4 +1,27 @@
-"""Texts of common licences and licence notices, as published, without names and years."""
+"""Texts of common licences and licence notices, as published, without names and years.
+
+The GNU licences are too long to be aligned as a whole.  They are known by their title with the
+copying permission below it, and by the notice that they ask to put into files.
+"""
+
+
+def gnu(kind: str, version: str, date: str, holder: str, work: str = "program") -> list[str]:
+    """Short notice, notice for files, and the head of the text of a GNU licence."""
+    name = f"GNU {kind} Public License"
+    return [
+        f"This work is licensed under the {name}, version {version}.",
+        f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as
+        published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+        later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+        even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more
+        details.""",
+        f"""{name} Version {version}, {date} Copyright (C) {holder} Everyone is permitted to copy and distribute
+        verbatim copies of this license document, but changing it is not allowed.""",
+    ]
+
+
+OFFICE = "Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+SITE = "2007 Free Software Foundation, Inc. <https://fsf.org/>"
 
 NOTICES = {
     "Apache-2.0": [
@@ -24,7 +47,16 @@ NOTICES = {
         OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
         WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+        above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution.""",
+    ],
     "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
         the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
@@ -37,17 +69,12 @@ NOTICES = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
-        GNU General Public License for more details.""",
-    ],
+    "GPL-2.0": gnu("General", "2", "June 1991", f"1989, 1991 {OFFICE}"),
+    "GPL-3.0": gnu("General", "3", "29 June 2007", SITE),
+    "LGPL-2.0": gnu("Library General", "2", "June 1991", f"1991 {OFFICE}", "library"),
+    "LGPL-2.1": gnu("Lesser General", "2.1", "February 1999", f"1991, 1999 {OFFICE}", "library"),
+    "LGPL-3.0": gnu("Lesser General", "3", "29 June 2007", SITE),
+    "AGPL-3.0": gnu("Affero General", "3", "19 November 2007", SITE),
     "MPL-2.0": [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
@@ -58,6 +85,14 @@ NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0
+                        International License."""],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0
+                        International License."""],
     "Unlicense": [
         """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,

@@ -6,12 +6,16 @@ so that any ``GRAM + PICK - 1`` words in common share one.  An inverted index fr
 fingerprint to template and place gives candidates.  Each candidate is aligned with
 its template in a narrow band around the shared place, which allows for changed,
 missing and added words, and counts the template's words that it covers.
+
+Some licences differ in a word or two only.  A match therefore counts only if text and
+template have the same distinguishing words: names, variants such as Lesser or NoDerivatives,
+and version numbers.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,14 @@ BAND = 8
 PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], dtype=np.uint8)
 PLAIN[ord("A"):ord("Z") + 1] += 32
 
+# Words that tell licences apart, by what they stand for.
+NAMES = {"mit": "mit", "apache": "apache", "bsd": "bsd", "isc": "isc", "gnu": "gnu", "gpl": "gnu", "mozilla": "mpl",
+         "mpl": "mpl", "cc": "cc", "creative": "cc", "lesser": "lesser", "affero": "affero",
+         "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd",
+         "nc": "nc", "noncommercial": "nc", "commercial": "nc", "sa": "sa", "sharealike": "sa", "alike": "sa"}
+# A number is a version only after one of these, a name or another part of the version; ".0" says nothing.
+BEFORE_VERSION = ("version", "v", "license", "by", "attribution")
+
 FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 FOUND_TYPE = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()),
                                  ("end", pa.int32())]))
@@ -54,6 +66,30 @@ def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at]
 
 
+def _word_hashes(words: Iterable[str]) -> list[int]:
+    data = np.frombuffer(" ".join(words).encode(), dtype=np.uint8)
+    return hashed_words(data, np.array([0, len(data)]))[3].tolist()
+
+
+NAME_OF = dict(zip(_word_hashes(NAMES), NAMES.values()))
+NUMBER_OF = dict(zip(_word_hashes("0123456789"), "0123456789"))
+V_NUMBER_OF = dict(zip(_word_hashes(f"v{k}" for k in range(10)), "0123456789"))
+VERSION_NEXT = set(_word_hashes(BEFORE_VERSION))
+# "This library" says nothing, "Library General" is a licence.
+LIBRARY_GENERAL = tuple(_word_hashes(["library", "general"]))
+
+
+def distinguishing(words: list[int]) -> set[str]:
+    """What the words, given by their hashes, say about which licence it is."""
+    found, version = {"library"} if LIBRARY_GENERAL in zip(words, words[1:]) else set(), False
+    for word in words:
+        mark = NAME_OF.get(word) or V_NUMBER_OF.get(word) or (NUMBER_OF.get(word) if version else None)
+        version = mark is not None or word in VERSION_NEXT
+        if mark is not None:
+            found.add(mark)
+    return found - {"0"}
+
+
 class TemplateIndex:
     """Inverted index of the templates' fingerprints."""
 
@@ -65,7 +101,7 @@ class TemplateIndex:
                 words = hashed_words(data, np.array([0, len(data)]))[3]
                 for at, value in zip(*winnow(words)):
                     places[int(value)].append((len(self.templates), int(at)))
-                self.templates.append((name, words.tolist()))
+                self.templates.append((name, words.tolist(), distinguishing(words.tolist())))
         self.places = dict(places)
         self.values = np.array(sorted(self.places), dtype=np.uint64)
 
@@ -117,10 +153,15 @@ def text_licenses(index: TemplateIndex, words: list[int], hits: list[tuple[int,
                                                          range(shift // BAND - 1, shift // BAND + 2))):
                 continue
             tried[template, shift // BAND] = shift
-            name, own = index.templates[template]
+            name, own, marks = index.templates[template]
             low = max(0, shift - BAND)
-            matched, first, end = align(own, words[low:shift + len(own) + BAND + 1], shift - low)
-            if matched and matched / len(own) >= min_coverage:
+            near = words[low:shift + len(own) + BAND + 1]
+            # No alignment matches more words than stand there in any order.
+            there = set(near)
+            if sum(word in there for word in own) / len(own) < min_coverage:
+                continue
+            matched, first, end = align(own, near, shift - low)
+            if matched and matched / len(own) >= min_coverage and distinguishing(near[first:end]) == marks:
                 found.append((matched, matched / len(own), first + low, end + low, name))
     taken: list[tuple[int, int, str, float]] = []
     for _, coverage, first, end, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
@@ -134,8 +175,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``(id_col, licenses)``: the licence notices in every document.
 
     Each has ``license``, ``coverage`` (share of the template's words found, in
-    order), ``start`` and ``end`` (code points, end exclusive).  Where matches
-    overlap, the one with more words counts, then the fuller one.
+    order), ``start`` and ``end`` (code points, end exclusive).  Notices of another
+    version or variant than a template's are not reported under its name.  Where matches overlap, the one with more words counts, then the fuller one.
 
     Null and empty texts have no licence.  Null ids and repeated rows are scanned
     like any other; other columns are ignored.

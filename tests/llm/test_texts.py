@@ -110,6 +110,25 @@ def test_license_notices(spark):
     assert 0.9 < got[1][0]["coverage"] < 1
 
 
+def test_licenses_that_differ_in_few_words(spark):
+    gpl = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General
+        Public License as published by the Free Software Foundation; either version {} of the License, or (at your option)
+        any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+        even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {}General Public
+        License for more details."""
+    bsd = NOTICES["BSD-3-Clause"][-1]
+    want = {gpl.format("", 2, ""): ["GPL-2.0"], gpl.format("", 3, ""): ["GPL-3.0"],
+            gpl.format("Library ", 2, "Library "): ["LGPL-2.0"], gpl.format("Lesser ", "2.1", "Lesser "): ["LGPL-2.1"],
+            gpl.format("Lesser ", 3, "Lesser "): ["LGPL-3.0"], gpl.format("Affero ", 3, "Affero "): ["AGPL-3.0"],
+            bsd: ["BSD-3-Clause"], bsd[:bsd.index("3. Neither")]: ["BSD-2-Clause"],
+            "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+            "Licensed under CC BY 3.0.": [], "Licensed under the Apache License 2.0": ["Apache-2.0"],
+            "Released under the Artistic License.": [], "Released under the BSD License.": []}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id int, text string")
+    got = {r[0]: [x["license"] for x in r[1]] for r in scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+
+
 def test_secrets(spark):
     # Keys and passwords here are made up for the test.
     rng = random.Random(4)
