@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.llm.sampling import bounded_sample
+from panewise.llm.sampling import sample_per_group
 from panewise.llm.textblocks import IS_WORD, text_blocks
 
 UNKNOWN = "und"
@@ -92,21 +92,29 @@ def _pieces(texts: list[bytes], labels: list[int], random: np.random.Generator)
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           max_texts: int = 1500, epochs: int = 2, rate: float = 0.5, lost: float = 0.002) -> LanguageModel:
-    """Train on at most ``max_texts`` labelled texts; rows without text or language are left out.
+    """Train on about ``max_texts`` labelled texts; rows without text or language are left out.
 
+    The model knows every language that has a labelled text, however rare; with very many
+    languages the sample grows beyond ``max_texts``, so that each has some texts in it.
     ``lost`` is the share of held-back pieces with a right answer that the
-    rejection may cost.  Without any labelled text the model knows no language.
+    rejection may cost in any language.  Without any labelled text the model knows no language.
     """
-    rows = bounded_sample(labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)), id_col, max_texts)
-    rows = sorted(rows.select(F.col(id_col).cast("string"), text_col, lang_col).collect())
+    usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = sorted(sample_per_group(usable, "lang", "id", max_texts).collect(), key=lambda r: (r[0] or "", *r[1:]))
     languages = sorted({r[2] for r in rows})
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), dtype=np.float32), 1.0, 0.0)
     random = np.random.default_rng(7)
     names = {name: k for k, name in enumerate(languages)}
-    texts, labels = [r[1].encode() for r in rows], [names[r[2]] for r in rows]
-    kept_back = max(1, len(rows) // 5)
-    pieces = _pieces(texts[kept_back:] or texts, labels[kept_back:] or labels, random)
+    own, kept_back = [], []
+    for name in languages:
+        # A fifth of each language is held back, but never its only text.
+        of = [r for r in rows if r[2] == name]
+        cut = min(len(of) - 1, -(-len(of) // 5))
+        kept_back += of[:cut] or of
+        own += of[cut:]
+    pieces = _pieces([r[1].encode() for r in own], [names[r[2]] for r in own], random)
     # Rare languages count as much as common ones.
     share = np.bincount([label for _, label in pieces], minlength=len(languages)) / len(pieces)
     weight = np.minimum(1 / np.maximum(share * len(languages), 1e-9), 10)
@@ -128,15 +136,14 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             top -= step * np.outer(mean, error).astype(np.float32)
             embeddings[found] -= (step * change).astype(np.float32)
     model = LanguageModel(languages, np.ascontiguousarray((embeddings @ top).T), 1.0, 0.0)
-    held = _pieces(texts[:kept_back], labels[:kept_back], random)
+    held = _pieces([r[1].encode() for r in kept_back], [names[r[2]] for r in kept_back], random)
     bounds = np.concatenate(([0], np.cumsum([len(d) for d, _ in held])))
     logits, truth = mean_logits(model, np.concatenate([d for d, _ in held]), bounds), np.array([y for _, y in held])
     loss = {t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in np.geomspace(0.05, 5, 30)}
     model.temperature = float(min(loss, key=loss.get))
     scores = softmax(logits / model.temperature)
     right = scores.argmax(axis=1) == truth
-    if right.any():
-        model.min_score = float(min(0.5, np.quantile(scores.max(axis=1)[right], lost)))
+    model.min_score = float(min([0.5, *(np.quantile(scores[right & (truth == k), k], lost) for k in set(truth[right]))]))
     return model
 
 

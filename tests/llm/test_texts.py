@@ -174,6 +174,20 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_known(spark):
+    rng = random.Random(8)
+    # Made-up languages: syllables of their own; "dd" has 8 texts among 4,000, "ee" a single one.
+    sounds = {"aa": ["the", "ing", "er", "on"], "bb": ["sch", "ein", "ung", "ü"], "dd": ["kk", "yö", "ää", "lli"], "ee": ["zs", "gy", "ő"]}
+    text = lambda lang: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(40))
+    langs = ["dd"] * 8 + ["ee"] + ["aa", "bb", "bb"] * 1330
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(langs)], "doc_id int, text string, lang string")
+    model = language.train(docs, max_texts=200)
+    assert model.languages == ["aa", "bb", "dd", "ee"]
+    new = spark.createDataFrame([(i, text(lang)) for i, lang in enumerate([*sounds] * 20)], "doc_id int, text string")
+    got = [(r["lang_pred"], r["accepted"]) for r in language.identify_language(new, model).orderBy("doc_id").collect()]
+    assert np.mean([x == (lang, True) for x, lang in zip(got, [*sounds] * 20)]) > 0.95
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(7)
     rows = []
