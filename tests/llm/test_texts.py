@@ -150,6 +150,24 @@ def test_secrets(spark):
     assert clean[800] is None and len(clean) == len(texts)
 
 
+def test_secrets_that_no_pattern_matches(spark):
+    # Keys, passwords and card numbers here are made up for the test.
+    rng = random.Random(12)
+    made_up = lambda chars, n: "".join(rng.choices(chars, k=n))
+    digits, letters = "0123456789", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = lambda value: " ".join([*rng.choices("some words of a plain text".split(), k=9), value, *rng.choices(["and", "more"], k=5)])
+    known = [text(rng.choice([f"password = {made_up(digits + 'abcdef', 30)}", made_up(digits, 16)])) for _ in range(600)]
+    model = credentials.train(spark.createDataFrame(list(enumerate(known)), "doc_id int, text string"))
+    keys = [f(k) for k in range(100) for f in (lambda _: "ghp_" + made_up(letters + digits, 36), lambda _: made_up(letters + digits + "+/", 40),
+                                               lambda _: made_up(digits + "ABCDEF", 32))]
+    others = [f(k) for k in range(100) for f in (lambda _: made_up(digits, 16), lambda k: f"/srv/reports/year{k}/summary_table",
+                                                 lambda k: f"invoice-2024-{k:06d}")]
+    found = lambda value: bool(credentials.text_findings(text(value), model))
+    assert not any(credentials.pattern_spans(k) for k in keys)
+    assert np.mean([found(k) for k in keys]) > 0.9
+    assert np.mean([found(k) for k in others]) < 0.02
+
+
 def held_out(k):
     return k % 3 == 1
 
