@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.llm import credentials, language, licenses, line_rules, packing, passages, pieces, quality, simhash, vectors
+from panewise.llm import (byte_pairs, credentials, language, licenses, line_rules, packing, passages, pieces, quality,
+                          simhash, vectors, whitening)
 from panewise.sources.tables import table_path
 
 
@@ -101,3 +102,22 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in each document, with how much of each template is covered and where."""
     return licenses.scan_licenses(_documents(spark, tables_dir)).select(
         "doc_id", F.size("licenses").cast("bigint").alias("n_licenses"), "licenses")
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken").read_text(encoding="ascii")
+    out = byte_pairs.encode_and_decode(_documents(spark, tables_dir), ranks, packing.SPLIT)
+    return out.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding, whose entries are taken in steps of 1/256."""
+    entry = lambda c: c.cast("double")
+    rows = spark.read.parquet(table_path(tables_dir, "embeddings")).where(
+        F.forall("embedding", lambda c: c.isNotNull() & (F.abs(entry(c)) < float("inf"))))
+    steps = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(entry(c) * 256)).alias("vector"))
+    return whitening.whiten_vectors(steps, components=4).select(
+        "vec_id", "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", "explained",
+        "identity_error")
