@@ -16,6 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.time import MICROS_PER_SECOND
+from panewise.operators.prefix import running_aggregate
+from panewise.operators.ranking import top_n
+from panewise.session import checkpoint_root
+
+# Keys counted exactly to find how much the top ones of a block have, for each place of a ranking.
+BUSIEST = 4
 
 
 def _pane_index(ts: Column, step_seconds: int) -> Column:
@@ -80,16 +86,27 @@ def sliding_counts(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
     if size_seconds % slide_seconds != 0:
         return _native_sliding_counts(df, ts_col, size_seconds, slide_seconds, keys, count_name)
     k = size_seconds // slide_seconds
-    panes = (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_idx"), *keys)
-             .agg(F.count(F.lit(1)).alias("_n")))
-    # Each pane goes to its own block and, marked, to the next one.
+    return _bounded(_counts_in_blocks(_in_blocks(_pane_counts(df, ts_col, slide_seconds, keys), k, keys), k, keys),
+                    k, slide_seconds, keys, count_name)
+
+
+def _pane_counts(df: DataFrame, ts_col: str, slide_seconds: int, keys: list[str]) -> DataFrame:
+    return (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_idx"), *keys)
+            .agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _in_blocks(panes: DataFrame, k: int, keys: list[str]) -> DataFrame:
+    """Each pane in its own block of ``k`` panes and, marked, in the next one."""
     own_block = F.floor(F.col("_idx") / F.lit(k)).cast("bigint")
     placements = F.array(F.struct(own_block.alias("b"), F.lit(False).alias("prev")),
                          F.struct((own_block + 1).alias("b"), F.lit(True).alias("prev")))
-    placed = (panes.select(*keys, "_idx", "_n", F.explode(placements).alias("_at"))
-              .select(*keys, "_idx", "_n", F.col("_at.b").alias("_block"), F.col("_at.prev").alias("_prev"))
-              .repartition(*[F.col(c) for c in keys], F.col("_block")))
+    return (panes.select(*keys, "_idx", "_n", F.explode(placements).alias("_at"))
+            .select(*keys, "_idx", "_n", F.col("_at.b").alias("_block"), F.col("_at.prev").alias("_prev")))
 
+
+def _counts_in_blocks(placed: DataFrame, k: int, keys: list[str]) -> DataFrame:
+    """``(_block, _idx, *keys, _count)`` for the windows that end with pane ``_idx``, from panes placed in blocks."""
+    placed = placed.repartition(*[F.col(c) for c in keys], F.col("_block"))
     group = Window.partitionBy(*keys, "_block")
     placed = (placed.withColumn("_first_own", F.min(F.when(~F.col("_prev"), F.col("_idx"))).over(group))
               .withColumn("_last_prev", F.max(F.when(F.col("_prev"), F.col("_idx"))).over(group))
@@ -113,14 +130,80 @@ def sliding_counts(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
     ordered = group.orderBy("_idx")
     upto = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
     before = F.sum("_n").over(ordered.rangeBetween(Window.unboundedPreceding, -k))
-    summed = (rows.withColumn("_count", upto - F.coalesce(before, F.lit(0)))
-              .where(F.col("_end") & (F.col("_count") > 0)))
-    return summed.select(
+    return (rows.withColumn("_count", upto - F.coalesce(before, F.lit(0)))
+            .where(F.col("_end") & (F.col("_count") > 0)).select("_block", "_idx", *keys, "_count"))
+
+
+def _bounded(counts: DataFrame, k: int, slide_seconds: int, keys: list[str], count_name: str) -> DataFrame:
+    return counts.select(
         _bound(F.col("_idx") - F.lit(k - 1), slide_seconds).alias("window_start"),
         _bound(F.col("_idx") + F.lit(1), slide_seconds).alias("window_end"),
         *keys, F.col("_count").cast("bigint").alias(count_name))
 
 
+def sliding_top_n(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds: int, key: str, n: int,
+                  count_name: str = "count") -> DataFrame:
+    """The ``n`` most frequent keys of every sliding window, ties to the smaller key.
+
+    Returns ``window_start, window_end, rank, key, <count_name>``, the same rows as ranking all
+    of ``sliding_counts``.  Most keys never get near the top, so they are dropped before
+    they are counted in windows (a threshold algorithm):
+
+    1. what a key has in a block of panes and the one before it bounds its count in every window that ends in the block,
+    2. the busiest keys of each block are counted exactly; the lowest ``n``-th place
+       among them in any window of the block is a floor that the true ``n``-th place cannot be under,
+    3. only keys whose bound reaches the floor are counted in the windows of the block.
+
+    ``key`` must not be NULL, and the size must be a multiple of the slide.
+    """
+    k = size_seconds // slide_seconds
+    checkpoint_root(df.sparkSession)
+    # Pane counts are small and read in all three steps.
+    placed = _in_blocks(_pane_counts(df, ts_col, slide_seconds, [key]).checkpoint(), k, [key])
+    candidates = _reaching_floor(placed, k, key, n)
+    counts = _counts_in_blocks(placed.join(candidates, [key, "_block"], "left_semi"), k, [key])
+    ranked = top_n(_bounded(counts, k, slide_seconds, [key], count_name), ["window_end"],
+                   [F.desc(count_name), F.asc(key)], n)
+    return ranked.select("window_start", "window_end", "rank", key, count_name)
+
+
+def _reaching_floor(placed: DataFrame, k: int, key: str, n: int) -> DataFrame:
+    """The ``(key, _block)`` pairs that may be among the first ``n`` of a window ending in the block."""
+    most = placed.groupBy(key, "_block").agg(F.sum("_n").alias("_most"))
+    busiest = top_n(most, ["_block"], [F.desc("_most"), F.asc(key)], BUSIEST * n).select(key, "_block")
+    exact = _counts_in_blocks(placed.join(busiest, [key, "_block"], "left_semi"), k, [key])
+    places = top_n(exact, ["_block", "_idx"], [F.desc("_count"), F.asc(key)], n).where(F.col("rank") == n)
+    # A window with fewer of the busiest keys has no floor, and then neither has its block.
+    floors = places.groupBy("_block").agg(F.min("_count").alias("_floor")).where(F.count(F.lit(1)) == k)
+    return (most.join(floors, "_block", "left").where(F.col("_most") >= F.coalesce("_floor", F.lit(0)))
+            .select(key, "_block"))
+
+
+def sliding_distinct(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds: int, member: str,
+                     count_name: str = "members") -> DataFrame:
+    """Exact number of distinct ``member`` values in every sliding window with rows.
+
+    No row is copied into its windows.  A member's panes, in order, each add the windows that
+    the pane before did not reach; these are intervals of windows without overlap.  A running sum over their starts and
+    ends gives every window's count.  The size must be a multiple of the slide.
+    """
+    k = size_seconds // slide_seconds
+    seen = df.select(F.col(member).alias("_m"), _pane_index(F.col(ts_col), slide_seconds).alias("_p")).distinct()
+    # Windows are numbered by their first pane.
+    first = F.greatest(F.col("_p") - F.lit(k - 1), F.lag("_p").over(Window.partitionBy("_m").orderBy("_p")) + 1)
+    edges = (seen.select(first.alias("_first"), (F.col("_p") + 1).alias("_after"))
+             .select(F.explode(F.array(F.struct(F.col("_first").alias("w"), F.lit(1).alias("d")),
+                                       F.struct(F.col("_after").alias("w"), F.lit(-1).alias("d")))).alias("e"))
+             .groupBy("e.w").agg(F.sum("e.d").alias("d")))
+    with_rows = (seen.select("_p").distinct().select(F.explode(F.sequence(F.col("_p") - F.lit(k - 1), "_p")).alias("w"))
+                 .distinct().withColumn("d", F.lit(0).cast("bigint")))
+    changes = edges.unionByName(with_rows).groupBy("w").agg(F.sum("d").alias("d"))
+    running = running_aggregate(changes, [], ["w"], F.floor(F.col("w") / F.lit(1000)), {"n": ("sum", "d")})
+    return running.where(F.col("n") > 0).select(
+        _bound(F.col("w"), slide_seconds).alias("window_start"),
+        _bound(F.col("w"), slide_seconds, size_seconds).alias("window_end"), F.col("n").cast("bigint").alias(count_name))
+
+
 def _native_sliding_counts(df, ts_col, size_seconds, slide_seconds, keys, count_name):
     """Fallback when the size is not a multiple of the slide."""
     w = F.window(F.col(ts_col), f"{size_seconds} seconds", f"{slide_seconds} seconds")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from panewise.functions.time import utc_text
 from panewise.operators.prefix import running_aggregate, time_block
-from panewise.operators.ranking import leaderboard_text, top_n
-from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
+from panewise.operators.ranking import leaderboard_text
+from panewise.operators.windows import closed_window_count, sliding_counts, sliding_top_n, tumbling_agg
 from panewise.outputs import OutputFolder, log_records
 from panewise.sources.logs import ACCESS_COLUMNS, access_records, access_rejects
 from panewise.sources.tables import read_table
@@ -60,8 +60,7 @@ def url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_urls_from(records: DataFrame, n: int = TOP_N) -> DataFrame:
-    ranked = top_n(url_window_counts_from(records), ["window_end"], [F.desc("hits"), F.asc("url")], n)
-    return ranked.select("window_start", "window_end", "rank", "url", "hits")
+    return sliding_top_n(records.select("ts", "url"), "ts", URL_WINDOW_SECONDS, URL_SLIDE_SECONDS, "url", n, "hits")
 
 
 def hot_urls(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,9 +83,7 @@ def hot_urls_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three client addresses per sliding window, to spot crawlers."""
     records = load_records(spark, tables_dir, ["seq", "ts", "ip"]).drop("seq")
-    counts = sliding_counts(records, "ts", URL_WINDOW_SECONDS, URL_SLIDE_SECONDS, ["ip"], "requests")
-    ranked = top_n(counts, ["window_end"], [F.desc("requests"), F.asc("ip")], TOP_N)
-    return ranked.select("window_start", "window_end", "rank", "ip", "requests")
+    return sliding_top_n(records, "ts", URL_WINDOW_SECONDS, URL_SLIDE_SECONDS, "ip", TOP_N, "requests")
 
 
 def hourly_url_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from panewise.functions.time import utc_day, utc_text
 from panewise.operators.distinct import approx_distinct, bitmap_distinct
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
-from panewise.operators.windows import closed_window_count, sliding_counts, tumbling_agg
+from panewise.operators.windows import closed_window_count, sliding_counts, sliding_distinct, tumbling_agg
 from panewise.outputs import OutputFolder, log_records, log_rows
+from panewise.sources.kafka import in_arrival_order
 from panewise.sources.logs import BEHAVIOR_COLUMNS, behavior_records, behavior_rejects, behavior_rows
 from panewise.streaming.sinks import KeyedTable
 from panewise.sources.tables import read_table
@@ -69,6 +70,22 @@ def behavior_log_rejects(spark: SparkSession, tables_dir: str, output_dir: str |
     return OutputFolder(spark, output_dir, "behavior_log").write("rejects", behavior_rejects(raw))
 
 
+def ingest_topic_records(records: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Typed behaviour records of a message topic (``partition, offset, timestamp, value``), in arrival order.
+
+    ``seq`` ascends with arrival over all partitions.  A record delivered twice counts once.  Writes ``records``
+    and ``rejects``, which keep each record's partition and offset.
+    """
+    out = OutputFolder(records.sparkSession, output_dir, "behavior_topic")
+    # Within the parser a record is known by its place in the topic.
+    lines = records.select(F.struct("partition", "offset").alias("seq"), F.col("timestamp").alias("arrival_ts"),
+                           F.col("value").cast("string").alias("line"))
+    out.write("rejects", behavior_rejects(lines).select("seq.*", "arrival_ts", "line", "reason"))
+    typed = behavior_records(lines).select("seq.*", F.col("arrival_ts").alias("timestamp"), *BEHAVIOR_COLUMNS[2:])
+    return out.write("records", in_arrival_order(typed).select(
+        "partition", "offset", "seq", F.col("timestamp").alias("arrival_ts"), *BEHAVIOR_COLUMNS[2:]))
+
+
 # ------------------------------------------------------------ trending
 def item_window_counts_from(records: DataFrame, size_seconds: int = HOT_WINDOW_SECONDS,
                             slide_seconds: int = HOT_SLIDE_SECONDS) -> DataFrame:
@@ -174,6 +191,18 @@ def hourly_unique_visitors(spark: SparkSession, tables_dir: str, output_dir: str
     return out.write("visitors", hourly_unique_visitors_from(rows))
 
 
+def daily_visitor_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour with most distinct page-viewing users among those that start on a UTC day at a five-minute mark.
+
+    Of several the earliest is taken.
+    """
+    views = load_view_rows(spark, tables_dir, ["ts", "user_id"])
+    hours = sliding_distinct(views, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS, "user_id", "visitors")
+    peaks = top_n(hours.withColumn("day", utc_day(F.col("window_start"))), ["day"],
+                  [F.desc("visitors"), F.asc("window_start")], 1)
+    return peaks.select("day", "window_start", "window_end", "visitors")
+
+
 def _hour_slots(records: DataFrame) -> DataFrame:
     views = page_views_of(records).select("ts", "user_id")
     hour = F.floor(F.unix_micros("ts") / F.lit(HOUR_SECONDS * 1_000_000)).cast("bigint")

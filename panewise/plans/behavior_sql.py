@@ -101,3 +101,11 @@ LATE_BEHAVIOR_ROWS_SQL = f"""WITH {BEHAVIOR_PARSED_SQL},
            WHERE ({epoch_index('ts', 300)} - j) * 300000000 + 3600000000 <= epoch_us(max_seen_ts)) AS closed
         FROM m WHERE behavior = 'pv' AND max_seen_ts IS NOT NULL)
 SELECT seq, ts, max_seen_ts, CAST(closed AS INTEGER) AS closed_windows FROM c WHERE closed >= 1"""
+
+DAILY_VISITOR_PEAKS_SQL = f"""WITH {BEHAVIOR_PARSED_SQL},
+  p AS (SELECT DISTINCT {epoch_index('ts', 300)} AS pane, user_id FROM {_PV}),
+  w AS (SELECT pane - j AS w, count(DISTINCT user_id) AS visitors
+        FROM p, (SELECT unnest(range(0, 12)) AS j) js GROUP BY ALL),
+  d AS (SELECT {bound('w', 300)} AS window_start, {bound('w', 300, 3600)} AS window_end, visitors FROM w)
+SELECT CAST(window_start AS DATE) AS day, window_start, window_end, visitors FROM d
+QUALIFY row_number() OVER (PARTITION BY CAST(window_start AS DATE) ORDER BY visitors DESC, window_start) = 1"""

@@ -34,3 +34,14 @@ def as_log_rows(records: DataFrame) -> DataFrame:
     seq = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
     return records.select(seq.alias("seq"), F.col("timestamp").alias("arrival_ts"),
                           F.col("value").cast("string").alias("line"))
+
+
+def in_arrival_order(records: DataFrame) -> DataFrame:
+    """Add ``seq``, unique and ascending by broker timestamp, then partition, then offset, over all partitions.
+
+    Rows are sorted into ranges and numbered within them, each range far above the one
+    before, so no task sees them all.  Numbers have gaps and differ between runs: write the rows before using them twice.
+    """
+    order = ["timestamp", "partition", "offset"]
+    return (records.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("seq", F.monotonically_increasing_id()))

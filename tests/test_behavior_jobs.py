@@ -22,6 +22,7 @@ CASES = [
     ("running_bitmap_visitors", sql.RUNNING_BITMAP_VISITORS_SQL),
     ("daily_unique_visitors", sql.DAILY_UNIQUE_VISITORS_SQL),
     ("hourly_behavior_counts", sql.HOURLY_BEHAVIOR_COUNTS_SQL),
+    ("daily_visitor_peaks", sql.DAILY_VISITOR_PEAKS_SQL),
     ("item_daily_visitors", sql.ITEM_DAILY_VISITORS_SQL),
     ("late_behavior_rows", sql.LATE_BEHAVIOR_ROWS_SQL),
 ]
