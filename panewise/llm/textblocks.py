@@ -22,6 +22,9 @@ IS_WORD[list(SPACES)] = False
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
+# Values hashed together; sums and powers are eight bytes for each of them.
+PIECE = 1 << 17
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -61,16 +64,17 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of ``base`` and of its inverse, modulo 2**64."""
+    """The first ``n`` powers of ``base`` and of its inverse, modulo 2**64; those for one piece are kept."""
     have = _powers.get(base)
     if have is None or len(have[0]) < n:
-        size = max(n, 2 * len(have[0]) if have else 1 << 16)
         both = []
         for b in (base, pow(base, -1, 1 << 64)):
-            row = np.full(size, b, dtype=np.uint64)
+            row = np.full(max(n, PIECE + 1), b, dtype=np.uint64)
             row[0] = 1
             both.append(np.cumprod(row, dtype=np.uint64))
-        have = _powers[base] = tuple(both)
+        have = tuple(both)
+        if n <= PIECE + 1:
+            _powers[base] = have
     return have[0][:n], have[1][:n]
 
 
@@ -82,11 +86,21 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Polynomial (Rabin-Karp) hashes of ``values[start:end]``, from one running sum."""
-    up, down = powers(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """Polynomial (Rabin-Karp) hashes of ``values[start:end]``, from running sums over pieces of the values.
+
+    Neither starts nor ends may fall.  A hash does not depend on where its span stands.
+    """
+    out, i = np.zeros(len(starts), dtype=np.uint64), 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + PIECE, side="right")))
+        piece = values[starts[i]:ends[j - 1]]
+        low, high = starts[i:j] - starts[i], ends[i:j] - starts[i]
+        up, down = powers(base, len(piece) + 1)
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+        out[i:j] = mix((sums[high] - sums[low]) * down[low])
+        i = j
+    return out
 
 
 def joined_by_one_space(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
