@@ -12,6 +12,7 @@ shuffled, and at most a few sequences per task stay partly empty.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panewise.llm.byte_pairs import CHARACTER_KINDS, TreeEncoder, newer_characters
+
 # Examples from which a task chooses; it chooses on while over half of them are left.
 POOL = 2000
 # How a byte-level tokenizer splits a text before it merges bytes.
@@ -105,17 +108,34 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, loss_col: s
         packed, f"`{id_col}` {examples.schema[id_col].dataType.simpleString()}, {PLACED}")
 
 
-def byte_level_tokenizer(definition: str) -> tiktoken.Encoding:
+class ByteLevelTokenizer:
     """The byte-level BPE tokenizer of a ``tokenizers`` JSON file, with its special tokens."""
-    parsed = json.loads(definition)
-    # The file writes bytes that aren't printable as characters from 256 upwards.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    to_byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-    special = {x["content"]: x["id"] for x in parsed["added_tokens"]}
-    ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in parsed["model"]["vocab"].items()
-             if piece not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        # The file writes bytes that aren't printable as characters from 256 upwards.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        to_byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+        self.special = {x["content"]: x["id"] for x in parsed["added_tokens"]}
+        self.ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in parsed["model"]["vocab"].items()
+                      if piece not in self.special}
+        self.library = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=self.ranks,
+                                         special_tokens=self.special)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.library.encode(text, allowed_special="all")
+        except ValueError:  # the library gives up on white space of about a million characters
+            return self.encode_any_length(text)
+
+    def encode_any_length(self, text: str) -> list[int]:
+        tree = TreeEncoder(self.ranks, SPLIT, {kind: newer_characters(kind) for kind in CHARACTER_KINDS})
+        ids: list[int] = []
+        marks = "|".join(map(re.escape, self.special))
+        for part in re.split(f"({marks})", text) if marks else [text]:
+            ids.extend([self.special[part]] if part in self.special else np.frombuffer(tree.encode(part), "<u4").tolist())
+        return ids
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -136,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     whole = pa.int64()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer, kind = byte_level_tokenizer(tokenizer), Packer([max_tokens, max_segments, max_tokens]), None
+        encoding, packer, kind = ByteLevelTokenizer(tokenizer), Packer([max_tokens, max_segments, max_tokens]), None
 
         def batch_of(rows: list) -> pa.RecordBatch:
             columns = list(zip(*((*piece, number, offset) for piece, number, offset in rows))) or [()] * 7
@@ -149,7 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                 rows, rests = [], []
                 part = batch.slice(at, POOL)
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encoding.encode(text or "", allowed_special="all")
+                    ids = encoding.encode(text or "")
                     ids.append(end_id)
                     n, data = len(ids), np.array(ids, dtype="<u4").tobytes()
                     full = n - n % max_tokens
