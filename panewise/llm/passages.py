@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panewise.llm.textblocks import (BYTE_BASE, WORD_BASE, find_words, span_hashes, text_blocks)
 
@@ -221,9 +222,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # A row without an id goes to a part by its text.
     key = F.coalesce(F.col("id").cast("string"), F.col("text"), F.lit(""))
     dealt = docs.withColumn("part", F.pmod(F.crc32(key), F.lit(parts)).cast("int"))
+    kept = StructType.fromDDL("id bigint, n_words bigint, n_removed bigint, kept_text string, removed_from array<int>, "
+                              "removed_to array<int>")
     out = dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
-        _remove(window_words), "id bigint, n_words bigint, n_removed bigint, kept_text string, removed_from array<int>, "
-        f"removed_to array<int>, carried {docs.schema['carried'].dataType.simpleString()}")
+        _remove(window_words), kept.add("carried", docs.schema["carried"].dataType))
     found_cols = ["n_words", "n_removed", "kept_text", "removed_from", "removed_to"]
     return out.select(F.col("id").alias(id_col), *found_cols,
                       *[F.col(f"carried.c{k}").alias(c) for k, c in enumerate(carry)])

@@ -98,12 +98,13 @@ def train(labelled: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col
     """
     # The sample has a fixed bound, so it may go to every task.
     sample = F.broadcast(bounded_sample(labelled.where(F.col(label_col).isNotNull()), id_col, max_texts)
-                         .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")))
-    table = (docs.join(sample, docs[id_col] == sample["_id"])
-             .select(F.col("_id").cast("string").alias("id"), F.col(text_col).alias("text"), "_label",
-                     *[F.col(c).cast("double").alias(f"m{k}") for k, c in enumerate(metadata)]).toArrow())
+                         .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        *[F.col(c).cast("double").alias(f"m{k}") for k, c in enumerate(metadata)])
+    table = (texts.join(sample, "id").select(F.col("id").cast("string"), "text", "label",
+                                             *[f"m{k}" for k in range(len(metadata))]).toArrow())
     table = table.sort_by("id").combine_chunks()
-    columns, labels = table.columns, table["_label"].to_numpy()
+    columns, labels = table.columns, table["label"].to_numpy()
     extra = (_metadata([c.combine_chunks() for c in columns[3:]]) if metadata else np.zeros((len(labels), 0)))
     sparse, dense = [], []
     for _, _, data, bounds in text_blocks(table["text"].combine_chunks()) if len(labels) else ():
