@@ -29,11 +29,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents that consist of them."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = passages.remove_repeated_passages(docs, carry=others).where(F.col("n_removed") < F.col("n_words"))
-    return cut.select(*[{"text": F.col("kept_text").alias("text"),
-                         "n_chars": F.length("kept_text").cast("bigint").alias("n_chars")}.get(c, F.col(c))
-                        for c in docs.columns])
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint"), "doc_id": F.col("doc_id")}
+    # The other columns travel as one, so that none can clash with those of the result.
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c not in new]).alias("document")
+    cut = passages.remove_repeated_passages(docs.select("doc_id", "text", others), carry=["document"])
+    return cut.where(F.col("n_removed") < F.col("n_words")).select(
+        *[new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
