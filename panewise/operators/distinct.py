@@ -8,9 +8,12 @@ is bounded by the bitmap size whatever the number of users.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A sketch keeps about 2**14 hashed values: exact below that, then with a standard error of 0.8 %.
+SKETCH_BITS = 14
+
 
 def bitmap_distinct(df: DataFrame, group_cols: list[str], slot: Column, out_name: str) -> DataFrame:
     """Number of distinct slots per group, via bitmap buckets (slot is 0-based)."""
@@ -26,3 +29,29 @@ def bitmap_distinct(df: DataFrame, group_cols: list[str], slot: Column, out_name
 def approx_distinct(col: Column, relative_error: float = 0.01) -> Column:
     """HyperLogLog++ estimate; order-independent and mergeable."""
     return F.greatest(F.approx_count_distinct(col, relative_error), F.lit(1)).cast("bigint")
+
+
+def day_summaries(df: DataFrame, day: Column, member: str) -> DataFrame:
+    """``(day, summary)``: a theta sketch of each day's ``member`` values, of a fixed size at most.
+
+    Sketches answer for unions and intersections of days without the rows they were made from.
+    """
+    return df.groupBy(day.alias("day")).agg(F.theta_sketch_agg(member, SKETCH_BITS).alias("summary"))
+
+
+def span_estimates(summaries: DataFrame) -> DataFrame:
+    """``(first_day, last_day, members, both_days)`` for every span of days with a summary.
+
+    ``members`` estimates the distinct values from the first to the last day, ``both_days`` those seen on
+    each of the two.  Sums over days run along the spans that start on one day.
+    """
+    days = [r["day"] for r in summaries.select("day").collect()]  # one date for each day of the calendar
+    firsts = F.filter(F.array(*map(F.lit, days)).cast("array<date>"), lambda d: d <= F.col("day"))
+    span = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    spans = summaries.select(F.explode(firsts).alias("first_day"), "day", "summary").select(
+        "first_day", "day", "summary", F.first("summary").over(span).alias("_first"),
+        F.theta_union_agg("summary", SKETCH_BITS).over(span).alias("_all"))
+    members = F.theta_sketch_estimate("_all")
+    both = F.theta_sketch_estimate(F.theta_intersection("_first", "summary"))
+    return spans.select("first_day", F.col("day").alias("last_day"), members.alias("members"),
+                        F.when(F.col("first_day") == F.col("day"), members).otherwise(both).alias("both_days"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panewise.functions.bitmap import bitmap_slot
 from panewise.functions.time import utc_day, utc_text
-from panewise.operators.distinct import approx_distinct, bitmap_distinct
+from panewise.operators.distinct import approx_distinct, bitmap_distinct, day_summaries, span_estimates
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
 from panewise.operators.windows import closed_window_count, sliding_counts, sliding_distinct, tumbling_agg
@@ -203,6 +203,16 @@ def daily_visitor_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peaks.select("day", "window_start", "window_end", "visitors")
 
 
+def audience_spans(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimated page-viewing users of every span of days, and those seen on both its first and last day.
+
+    Writes ``days``, one small summary for each day, and answers from these alone.
+    """
+    views = load_view_rows(spark, tables_dir, ["ts", "user_id"])
+    days = OutputFolder(spark, output_dir, "audience").write("days", day_summaries(views, utc_day(F.col("ts")), "user_id"))
+    return span_estimates(days).withColumnRenamed("members", "visitors")
+
+
 def _hour_slots(records: DataFrame) -> DataFrame:
     views = page_views_of(records).select("ts", "user_id")
     hour = F.floor(F.unix_micros("ts") / F.lit(HOUR_SECONDS * 1_000_000)).cast("bigint")
