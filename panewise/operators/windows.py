@@ -86,11 +86,12 @@ def sliding_counts(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
     if size_seconds % slide_seconds != 0:
         return _native_sliding_counts(df, ts_col, size_seconds, slide_seconds, keys, count_name)
     k = size_seconds // slide_seconds
-    return _bounded(_counts_in_blocks(_in_blocks(_pane_counts(df, ts_col, slide_seconds, keys), k, keys), k, keys),
+    return _bounded(_counts_in_blocks(_in_blocks(pane_counts(df, ts_col, slide_seconds, keys), k, keys), k, keys),
                     k, slide_seconds, keys, count_name)
 
 
-def _pane_counts(df: DataFrame, ts_col: str, slide_seconds: int, keys: list[str]) -> DataFrame:
+def pane_counts(df: DataFrame, ts_col: str, slide_seconds: int, keys: list[str]) -> DataFrame:
+    """Rows per key in each pane, a pane being one slide long: ``(_idx, *keys, _n)``."""
     return (df.groupBy(_pane_index(F.col(ts_col), slide_seconds).alias("_idx"), *keys)
             .agg(F.count(F.lit(1)).alias("_n")))
 
@@ -156,10 +157,17 @@ def sliding_top_n(df: DataFrame, ts_col: str, size_seconds: int, slide_seconds:
 
     ``key`` must not be NULL, and the size must be a multiple of the slide.
     """
-    k = size_seconds // slide_seconds
     checkpoint_root(df.sparkSession)
     # Pane counts are small and read in all three steps.
-    placed = _in_blocks(_pane_counts(df, ts_col, slide_seconds, [key]).checkpoint(), k, [key])
+    return top_n_of_panes(pane_counts(df, ts_col, slide_seconds, [key]).checkpoint(), size_seconds, slide_seconds, key, n,
+                          count_name)
+
+
+def top_n_of_panes(panes: DataFrame, size_seconds: int, slide_seconds: int, key: str, n: int,
+                   count_name: str = "count") -> DataFrame:
+    """``sliding_top_n`` from stored pane counts ``(_idx, key, _n)``, which are read three times."""
+    k = size_seconds // slide_seconds
+    placed = _in_blocks(panes, k, [key])
     candidates = _reaching_floor(placed, k, key, n)
     counts = _counts_in_blocks(placed.join(candidates, [key, "_block"], "left_semi"), k, [key])
     ranked = top_n(_bounded(counts, k, slide_seconds, [key], count_name), ["window_end"],

@@ -8,8 +8,8 @@
   merged with the stored rows of the partitions it touches, and these
   partitions are written anew, beside the old ones.  Readers take the newest
   finished version of each partition, so a crash at any point leaves the
-  stored rows as they were.  Merges are idempotent: replacing by key with the
-  latest full value, or an idempotent combine (bitwise or).
+  stored rows as they were.  A replayed batch starts from the versions before
+  it, so merges may also add up.  Versions that no reader needs any more expire.
 """
 
 from __future__ import annotations
@@ -71,25 +71,45 @@ class KeyedTable:
 
     ``partition_of`` maps a row to its partition value (for example the UTC
     day of a window start); ``merge`` combines the stored rows of the touched
-    partitions with the new rows and must return one row per key.
+    partitions with the new rows and must return one row per key.  (With
+    ``replace_by_key`` a key may also stand for a group of rows, which new rows
+    replace as a whole.)
+
+    The table can be read as it was before any of the last ``readable_batches``
+    batches, by queries that are still running or by a replay.  Older versions are
+    deleted after each upsert if this object wrote them; those of earlier runs stay.
     """
 
     def __init__(self, path: str, keys: list[str], partition_of: Callable[[DataFrame], "F.Column"],
-                 merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
+                 merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None, readable_batches: int = 5):
         self.path = path.rstrip("/")
         self.keys = keys
         self.partition_of = partition_of
         self.merge = merge or replace_by_key(keys)
+        self.readable_batches = readable_batches
+        self._written: set[str] = set()
+
+    def _finished(self, spark: SparkSession) -> list[str]:
+        """Partition folders of all finished versions, oldest first."""
+        finished = {os.path.basename(os.path.dirname(p)) for p in _glob(spark, f"{self.path}/version=*/_SUCCESS")}
+        return [f for f in sorted(_glob(spark, f"{self.path}/version=*/_part=*")) if f.split("/")[-2] in finished]
 
     def _newest(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
         """Folder of the newest finished version of every partition, of batches before ``before`` if given."""
-        finished = {os.path.basename(os.path.dirname(p)) for p in _glob(spark, f"{self.path}/version=*/_SUCCESS")}
-        newest = {}
-        for folder in sorted(_glob(spark, f"{self.path}/version=*/_part=*")):
-            version, part = folder.split("/")[-2:]
-            if version in finished and (before is None or _batch_of(version) < before):
-                newest[part] = folder
-        return newest
+        return _newest_parts(self._finished(spark), before)
+
+    def _expire(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete what this object wrote and no reader of the last batches needs."""
+        folders = self._finished(spark)
+        oldest = batch_id - self.readable_batches + 1
+        needed = set(_newest_parts(folders, oldest).values()) | {f for f in folders if _batch_of(f.split("/")[-2]) >= oldest}
+        in_use = {f.split("/")[-2] for f in needed}
+        for version in sorted(self._written - in_use):
+            _delete(spark, f"{self.path}/{version}")
+            self._written.remove(version)
+        for folder in folders:
+            if folder not in needed and folder.split("/")[-2] in self._written:
+                _delete(spark, folder)
 
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Merge new rows into the table; a replayed ``batch_id`` starts from the versions before it.
@@ -114,14 +134,25 @@ class KeyedTable:
                 stored = (spark.read.schema(staged.schema).option("basePath", self.path)
                           .parquet(*folders.values()).where(touched))
                 merged = self.merge(stored.select(*merged.columns), merged)
-            (merged.withColumn("_part", self.partition_of(merged)).write.partitionBy("_part")
-             .parquet(f"{self.path}/version={batch_id:012d}-{os.urandom(4).hex()}"))
+            version = f"version={batch_id:012d}-{os.urandom(4).hex()}"
+            self._written.add(version)
+            # Rebalancing leaves few, well-filled files in each partition.
+            (merged.withColumn("_part", self.partition_of(merged)).hint("rebalance", F.col("_part"))
+             .write.partitionBy("_part").parquet(f"{self.path}/{version}"))
         finally:
             staged.unpersist()
+        self._expire(spark, batch_id)
+
+    def read(self, spark: SparkSession, schema: StructType | str | None = None, before: int | None = None,
+             near: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those stored before batch ``before``; with ``near`` only of the partitions of its rows.
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The stored rows; a table never written to is empty if ``schema`` is given, else an error."""
-        folders = self._newest(spark)
+        Where nothing is stored the result is empty if ``schema`` is given, else it is an error.
+        """
+        folders = self._newest(spark, before)
+        if near is not None:
+            parts = {r[0] for r in near.select(self.partition_of(near)).distinct().collect()}
+            folders = {name: f for name, f in folders.items() if name in {f"_part={p}" for p in parts}}
         if folders:
             return spark.read.parquet(*folders.values())
         if schema is None:
@@ -135,6 +166,16 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in fs.globStatus(path) or []]
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _newest_parts(folders: list[str], before: int | None) -> dict[str, str]:
+    """The last folder of every partition among folders in order of version, of batches before ``before`` if given."""
+    return {f.split("/")[-1]: f for f in folders if before is None or _batch_of(f.split("/")[-2]) < before}
+
+
 def _batch_of(version: str) -> int:
     return int(version.removeprefix("version=").split("-")[0])
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from panewise.operators.windows import _in_blocks, _pane_counts, _reaching_floor, sliding_distinct, sliding_top_n
+from panewise.operators.windows import _in_blocks, pane_counts, _reaching_floor, sliding_distinct, sliding_top_n
 from panewise.plans.behavior import ingest_topic_records
 
 START = datetime(2025, 3, 4, 23, 0, tzinfo=timezone.utc)
@@ -41,7 +41,7 @@ def test_pruned_ranking_equals_the_whole_one(spark):
         got = {(second(r["window_start"]), r["rank"], r["key"], r["hits"])
                for r in sliding_top_n(df, "ts", 120, 10, "key", 3, "hits").collect()}
         assert got == want
-    placed = _in_blocks(_pane_counts(spark.createDataFrame(made_up_events(1, 3000, 1500), "ts timestamp, key string"),
+    placed = _in_blocks(pane_counts(spark.createDataFrame(made_up_events(1, 3000, 1500), "ts timestamp, key string"),
                                      "ts", 10, ["key"]), 12, ["key"])
     assert _reaching_floor(placed, 12, "key", 3).count() < placed.select("key", "_block").distinct().count() / 3
 
