@@ -9,7 +9,7 @@ import xxhash
 from panewise.llm.components import connected_components
 from panewise.llm.passages import pack, remove_repeated_passages, unpack
 from panewise.llm.simhash import keep_first_of_groups, simhash_groups
-from panewise.llm.vectors import near_duplicate_vectors
+from panewise.llm.vectors import near_duplicate_vectors, pivots_for
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -138,3 +138,19 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(found[i + 5]["component_id"] == want[i] + 5 for i in range(300)) >= 297
     assert all(tuple(found[i]) == (i, 0, i, True) for i, _ in odd)
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_rare_lengths_link_among_themselves(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(600)]
+    rows += [(1000 + i, [1.0, 2.0, 3.0 + i / 100]) for i in range(4)] + [(1004, [-1.0, 2.0, 3.0])]
+    rows += [(2000, [1.0]), (2001, [5.0]), (2002, [-5.0])]
+    got = {r["vec_id"]: tuple(r)[1:] for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[1000 + i] for i in range(5)] == [(3, 1000, True)] + [(3, 1000, False)] * 3 + [(0, 1004, True)]
+    assert [got[2000 + i] for i in range(3)] == [(1, 2000, True), (1, 2000, False), (0, 2002, True)]
+
+
+def test_pivots_follow_the_number_of_vectors():
+    assert pivots_for(200_000) == 2 * pivots_for(50_000) + 1 > 1000
+    assert pivots_for(0) == 64 and pivots_for(10 ** 12) == 8192
