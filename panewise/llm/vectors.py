@@ -52,8 +52,8 @@ def index_of(indexes: dict[int, Index], size: int) -> Index:
 
 
 def pivots_for(vectors: int, most: int = 8192) -> int:
-    """Pivots for a number of vectors: 512 for 50,000 and twice as many for four times the vectors."""
-    return min(most, max(64, round(2.3 * vectors ** 0.5)))
+    """Pivots for a number of vectors: 250 for 50,000 and twice as many for four times the vectors."""
+    return min(most, max(64, round(1.12 * vectors ** 0.5)))
 
 
 def choose_pivots(vectors: DataFrame, pivots: int, apart: float = 0.7) -> np.ndarray:
@@ -127,8 +127,9 @@ def _post(indexes: dict[int, Index], chunks: dict[tuple[int, int], int] | None):
             taken = part.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([size] * len(rows), pa.int32()), pa.array(lists, pa.int64()), pa.array(low, pa.int32()),
-                 pa.array(high, pa.int32()), pa.array(own, pa.int32()), *taken.columns],
-                names=["size", "list", "low", "high", "own", "id", "copies", "vector"])
+                 pa.array(high, pa.int32()), pa.array(own, pa.int32()),
+                 pa.array(list(near[rows].astype(np.int32)), pa.list_(pa.int32())), *taken.columns],
+                names=["size", "list", "low", "high", "own", "near", "id", "copies", "vector"])
     return posted
 
 
@@ -145,24 +146,21 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _compare(indexes: dict[int, Index], threshold: float):
+def _compare(indexes: dict[int, tuple[int, int]], threshold: float):
     def compared(group: pa.Table) -> pa.Table:
         """Links between the vectors of two chunks of one list (or within one chunk)."""
         group = group.combine_chunks()
         key = group["list"][0].as_py()
-        pivots, nearest, shared = index_of(indexes, group["size"][0].as_py())
-        step = max(1, 25_000_000 // len(pivots))
+        n_pivots, shared = indexes.get(group["size"][0].as_py(), (2, 2))
         own, within = group["own"].to_numpy(), group["low"][0] == group["high"][0]
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
         x = unit(_matrix(group["vector"].combine_chunks()))
-        has = np.zeros((len(x), len(pivots)), dtype=bool)
-        np.put_along_axis(has, nearest_pivots(x, pivots, nearest), True, axis=1)
+        near = _matrix(group["near"].combine_chunks()).astype(np.int32)
         # Two vectors that share a lower pivot than the list's pair are compared elsewhere.
-        lower = has[:, :key % len(pivots)].copy()
-        lower[:, key // len(pivots)] = False
-        first = np.where(lower.any(axis=1), lower.argmax(axis=1), len(pivots) + np.arange(len(x)))
+        lower = (near < key % n_pivots) & (near != key // n_pivots)
+        first = np.where(lower.any(axis=1), near[np.arange(len(x)), lower.argmax(axis=1)], n_pivots + np.arange(len(x)))
         order = np.argsort(first, kind="stable")
-        first, x, has, lower, own, ids, copies = (v[order] for v in (first, x, has, lower, own, ids, copies))
+        first, x, near, lower, own, ids, copies = (v[order] for v in (first, x, near, lower, own, ids, copies))
         ends_a, ends_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for a in range(0, len(x), ROWS):
             b = min(a + ROWS, len(x))
@@ -171,9 +169,10 @@ def _compare(indexes: dict[int, Index], threshold: float):
             i, j = i + a, j + start
             keep = (i < j) & (within | (own[i] != own[j]))
             i, j = i[keep], j[keep]
-            for at in range(0, len(i), step):
-                p, q = i[at:at + step], j[at:at + step]
-                here = ~(lower[p] & lower[q]).any(axis=1) & ((has[p] & has[q]).sum(axis=1) >= shared)
+            for at in range(0, len(i), 100_000):
+                p, q = i[at:at + 100_000], j[at:at + 100_000]
+                common = (near[p][:, :, None] == near[q][:, None, :]).any(axis=2)
+                here = ~(common & lower[p]).any(axis=1) & (common.sum(axis=1) >= shared)
                 ends_a.append(p[here])
                 ends_b.append(q[here])
         i, j = np.concatenate(ends_a), np.concatenate(ends_b)
@@ -220,10 +219,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                   .where(F.col("count") > CHUNK).collect())
     chunks = {(r["size"], r["list"]): -(-r["count"] // CHUNK) for r in long_lists}
     found = saved(
-        distinct.mapInArrow(_post(indexes, chunks), "size int, list bigint, low int, high int, own int, id bigint, "
+        distinct.mapInArrow(_post(indexes, chunks), "size int, list bigint, low int, high int, own int, near array<int>, id bigint, "
                             "copies bigint, vector array<double>")
-        .groupBy("size", "list", "low", "high").applyInArrow(_compare(indexes, threshold),
-                                                             "id bigint, links bigint, root bigint"), "vector-links")
+        .groupBy("size", "list", "low", "high").applyInArrow(
+            _compare({size: (len(i.pivots), i.shared) for size, i in indexes.items()}, threshold),
+            "id bigint, links bigint, root bigint"), "vector-links")
     groups = connected_components(found, "id", "root").withColumnRenamed("node", "id")
     linked = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
               .join(groups, "id", "left")
