@@ -213,6 +213,25 @@ def test_login_bursts_match_plain_model(spark):
     assert got == _burst_model(rows)
 
 
+def test_unbroken_burst_in_many_blocks(spark):
+    # Made-up failures without any pause as long as the timer, followed in blocks down to half its length.
+    rng = random.Random(11)
+    rows = []
+    for user, steps in enumerate(([0, 7, 40, 90], [300, 900, 1500], [1500], [1999, 2000, 2001], [1, 3000, 700]), 1):
+        ms = rng.randrange(0, 5000)
+        for _ in range(4000):
+            ms += rng.choice(steps)
+            rows.append((user, "ip", "fail" if user < 5 or rng.random() < 0.9 else "success", ms))
+    events, want = _logins(spark, rows).persist(), _burst_model(rows)
+    assert len({user for user, _, _ in want}) == 5
+    for block_seconds in (1, 7, 60, 100_000):
+        warnings = counter_timer_warnings(events, "user_id", "ts", "seq", F.col("event_type") == "fail",
+                                          block_seconds=block_seconds)
+        assert {(r["user_id"], round((r["warned_at"] - EPOCH).total_seconds() * 1000), r["failures"])
+                for r in warnings.collect()} == want
+    events.unpersist()
+
+
 def test_pairs_across_bucket_edges(spark):
     # Failures straddling a bucket boundary, and a hot user split over many buckets.
     rows = [(1, "ip", "fail", 59_500), (1, "ip", "fail", 60_400), (1, "ip", "fail", 61_000),
