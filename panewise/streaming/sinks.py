@@ -78,10 +78,11 @@ class KeyedTable:
     The table can be read as it was before any of the last ``readable_batches``
     batches, by queries that are still running or by a replay.  Older versions are
     deleted after each upsert if this object wrote them; those of earlier runs stay.
+    With ``readable_batches=None`` nothing expires until ``keep_versions`` is called.
     """
 
     def __init__(self, path: str, keys: list[str], partition_of: Callable[[DataFrame], "F.Column"],
-                 merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None, readable_batches: int = 5):
+                 merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None, readable_batches: int | None = 5):
         self.path = path.rstrip("/")
         self.keys = keys
         self.partition_of = partition_of
@@ -99,10 +100,22 @@ class KeyedTable:
         return _newest_parts(self._finished(spark), before)
 
     def _expire(self, spark: SparkSession, batch_id: int) -> None:
-        """Delete what this object wrote and no reader of the last batches needs."""
+        """Delete what no reader of the last batches needs."""
         folders = self._finished(spark)
         oldest = batch_id - self.readable_batches + 1
-        needed = set(_newest_parts(folders, oldest).values()) | {f for f in folders if _batch_of(f.split("/")[-2]) >= oldest}
+        self._delete_others(spark, folders, set(_newest_parts(folders, oldest).values())
+                            | {f for f in folders if _batch_of(f.split("/")[-2]) >= oldest})
+
+    def keep_versions(self, spark: SparkSession, batch_ids: list[int]) -> None:
+        """Keep the table as it was after each of these batches; delete what only other versions need.
+
+        A kept version is read with ``read(spark, before=batch_id + 1)``.
+        """
+        folders = self._finished(spark)
+        self._delete_others(spark, folders, {f for b in batch_ids for f in _newest_parts(folders, b + 1).values()})
+
+    def _delete_others(self, spark: SparkSession, folders: list[str], needed: set[str]) -> None:
+        """Delete what this object wrote, except for the ``needed`` folders."""
         in_use = {f.split("/")[-2] for f in needed}
         for version in sorted(self._written - in_use):
             _delete(spark, f"{self.path}/{version}")
@@ -121,13 +134,13 @@ class KeyedTable:
             batch_id = 1 + max((_batch_of(f.split("/")[-2]) for f in self._newest(spark).values()), default=-1)
         staged = updates.withColumn("_part", self.partition_of(updates)).persist()
         try:
-            if staged.isEmpty():
+            # A batch touches few partitions (days); their names let Spark skip the files of all others.
+            parts = [r["_part"] for r in staged.select("_part").distinct().collect()]
+            if not parts:
                 return
             merged = staged.drop("_part")
             folders = self._newest(spark, before=batch_id)
             if folders:
-                # A batch touches few partitions (days); their names let Spark skip the files of all others.
-                parts = [r["_part"] for r in staged.select("_part").distinct().collect()]
                 touched = F.col("_part").isin([p for p in parts if p is not None])
                 if None in parts:
                     touched = F.coalesce(touched, F.lit(True))
@@ -141,7 +154,8 @@ class KeyedTable:
              .write.partitionBy("_part").parquet(f"{self.path}/{version}"))
         finally:
             staged.unpersist()
-        self._expire(spark, batch_id)
+        if self.readable_batches is not None:
+            self._expire(spark, batch_id)
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None, before: int | None = None,
              near: DataFrame | None = None) -> DataFrame:
