@@ -12,7 +12,9 @@ across the border would come first.
 
 Pieces that mix letters with other characters don't exist in the usual models, so
 texts are cut there, and each distinct word is encoded once per task.  Runs of
-several spaces, whose pieces all have the same score, are merged directly.
+several spaces, whose pieces all have the same score, are merged directly.  Where
+such pieces have the lowest scores, they merge last, so that the word behind the
+spaces has its pieces by then and goes through the table like any other.
 """
 
 from __future__ import annotations
@@ -83,6 +85,10 @@ class PieceEncoder(dict):
         self.automaton.make_automaton()
         mixed = any(len({bool(LETTERS.match(c)) for c in piece.lstrip(SPACE)}) > 1 for piece in self.ids)
         self.words = SPACED_WORDS if mixed else WORDS
+        runs = {piece for piece in self.ids if SPACE * 2 in piece}
+        self.spaces_merge_last = all(not piece.strip(SPACE) for piece in runs) and (
+            max((self.scores[piece] for piece in runs), default=NEVER)
+            < min((score for piece, score in self.scores.items() if len(piece) > 1 and piece not in runs), default=0))
         self.edges: dict[str, tuple[list[float], list[str], list[str]]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -119,12 +125,21 @@ class PieceEncoder(dict):
             self.pairs[a, b] = known
         return known
 
+    def merged(self, word: str) -> list[str]:
+        parts = list(word)
+        for i, joined in merge_steps(word, self.scores):
+            parts[i:i + len(joined)] = [joined] + [""] * (len(joined) - 1)
+        return [p for p in parts if p]
+
     def split(self, word: str) -> list[str]:
         if word[:2] == SPACE * 2:
-            parts = list(word)
-            for i, joined in merge_steps(word, self.scores):
-                parts[i:i + len(joined)] = [joined] + [""] * (len(joined) - 1)
-            return [p for p in parts if p]
+            spaces = len(word) - len(word.lstrip(SPACE))
+            if spaces == len(word) or not self.spaces_merge_last:
+                return self.merged(word)
+            # The last space joins the others unless a piece of the word has taken it.
+            pieces = self.split(word[spaces - 1:])
+            alone = pieces[0] == SPACE
+            return self.merged(SPACE * (spaces - 1 + alone)) + pieces[alone:]
         last: list[str] = [""] * (len(word) + 1)
         filled = 0
         for end, piece in self.automaton.iter(word):

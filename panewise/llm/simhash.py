@@ -34,6 +34,8 @@ BITS = 64
 SEED = 42
 # Rows summed at once in 16-bit counters.
 COUNTER_ROWS = 60_000
+# Fingerprints with one key from which on comparing them costs more than further look-ups.
+CROWDED = 500
 # For each half byte: its four bits as four 16-bit counters of one number.
 HALF_BYTE = np.array([sum(1 << 16 * k for k in range(4) if v >> k & 1) for v in range(16)], dtype=np.uint64)
 
@@ -106,6 +108,15 @@ def segment_plan(segments: int, max_distance: int) -> list[tuple[int, int, int]]
     return [x for x in plan if x[2] >= 0]
 
 
+def segments_for(n_prints: int) -> int:
+    """How many segments suit a table of this size.
+
+    Three need few look-ups.  Two wider ones need ten times as many, which pays once
+    more than ``CROWDED`` fingerprints share each key of a third of the bits.
+    """
+    return 3 if n_prints <= CROWDED << (BITS // 3) else 2
+
+
 def _segment(bits, first: int, width: int):
     return F.shiftrightunsigned(bits, first).bitwiseAND(F.lit((1 << width) - 1))
 
@@ -156,7 +167,7 @@ def link_fingerprints(prints: DataFrame, segments: int = 3, max_distance: int =
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
-                   max_distance: int = 4, segments: int = 3) -> DataFrame:
+                   max_distance: int = 4, segments: int | None = None) -> DataFrame:
     """Fingerprint and group of every document.
 
     Returns ``(id_col, fingerprint bigint, component_id)``; ``component_id`` is
@@ -166,11 +177,12 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null and empty texts have fingerprint 0, which links like any other.  Rows
     with a null id are left out.  Repeated rows give repeated results.  Other
     columns are ignored, and an empty table gives an empty result.  More
-    ``segments`` mean fewer look-ups and larger tables; the result is the same.
+    ``segments`` mean fewer look-ups and more rows met by each; the result is the
+    same.  By default their number follows that of the distinct fingerprints.
     """
     prints = saved(fingerprints(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words), "simhash")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "simhash-distinct")
-    groups = link_fingerprints(distinct.select("fingerprint"), segments, max_distance)
+    groups = link_fingerprints(distinct.select("fingerprint"), segments or segments_for(distinct.count()), max_distance)
     named = saved(distinct.join(groups, "fingerprint"), "simhash-groups")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = named.join(smallest, "component").select("fingerprint", "component_id")

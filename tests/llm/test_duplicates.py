@@ -8,7 +8,7 @@ import xxhash
 
 from panewise.llm.components import connected_components
 from panewise.llm.passages import pack, remove_repeated_passages, unpack
-from panewise.llm.simhash import keep_first_of_groups, simhash_groups
+from panewise.llm.simhash import keep_first_of_groups, segments_for, simhash_groups
 from panewise.llm.vectors import near_duplicate_vectors, pivots_for
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,6 +81,13 @@ def test_many_segments_find_the_same_groups(spark):
     assert results[0] == results[1]
 
 
+def test_segments_follow_the_number_of_fingerprints(spark):
+    assert [segments_for(n) for n in (0, 10 ** 8, 10 ** 10)] == [3, 3, 2]
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(8, 60))), "doc_id long, text string")
+    results = [{tuple(r) for r in simhash_groups(docs, segments=k).collect()} for k in (None, 2)]
+    assert results[0] == results[1]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     texts = [*made_up_texts(4, 80), None, "", "short text", " ".join("ab" * 40), " ".join("ab" * 40)]
     rows = [((i * 37) % 101 - 20, t, f"s{i}") for i, t in enumerate(texts)]

@@ -100,6 +100,35 @@ def test_line_rules(spark):
     assert apply_line_rules(docs.limit(0)).count() == 0
 
 
+def test_common_lines_are_removed(spark):
+    rng = random.Random(8)
+    footers = [" ".join(f"{k}m{i}" for i in range(9)) + end for k, end in enumerate(["", " !", "\r", " |"])] + ["-- --"]
+    texts = ["\n".join([" ".join(f"w{rng.randrange(9000)}" for _ in range(60)), "", *rng.sample(footers, rng.randrange(4)), " "])
+             for _ in range(90)]
+    texts += [texts[3]] * 30 + [None, ""]
+    hosts = [rng.choice(["a", "b", None]) for _ in texts]
+    docs = spark.createDataFrame([(i, t, h, "") for i, (t, h) in enumerate(zip(texts, hosts))],
+                                 "doc_id int, text string, source string, clean_text string")
+
+    def key(line):
+        return " ".join(re.findall(r"\w+", line.lower()))
+
+    seen, of_host = {}, {}
+    for text, host in zip(texts, hosts):
+        of_host.setdefault(host, set()).add(text)
+        for line in (text or "").split("\n"):
+            if WORD.search(line):
+                seen.setdefault((host, key(line)), set()).add(text)
+    common = {k for k, found in seen.items() if len(found) > 10 and len(found) > 0.3 * len(of_host[k[0]])}
+    assert 0 < len(common) < 15
+    for r in apply_line_rules(docs, max_share=0.3, clean_text=True).collect():
+        text, host = texts[r["doc_id"]], hosts[r["doc_id"]]
+        lines = (text or "").split("\n")
+        gone = [x for x in lines if WORD.search(x) and (host, key(x)) in common]
+        assert r["n_common_words"] == sum(len(WORD.findall(x)) for x in gone)
+        assert r["clean_text"] == (None if text is None else "\n".join(x for x in lines if x not in gone))
+
+
 def test_license_notices(spark):
     mit = NOTICES["MIT"][2]
     changed = mit.replace("free of charge, ", "").replace("Software", "Program", 2)
