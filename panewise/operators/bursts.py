@@ -17,7 +17,8 @@ blocks of time:
    is kept as a small formula instead of a truth value.
 2. ``_carry`` goes through a user's summaries in order, fills in the formulas
    and so finds the counter and the timers with which each block begins.  A
-   summary is about as large as the failures within one ``delay``.
+   summary is about as large as the failures within one ``delay``, and a user has
+   at most one for each block of time, however many events these hold.
 3. ``_replay`` follows the rule inside each block from that state.
 
 Formulas stay small because a timer takes part in a single decision, that of
