@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from panewise.operators import windows
 from panewise.operators.windows import _in_blocks, pane_counts, _reaching_floor, sliding_distinct, sliding_top_n
 from panewise.plans.behavior import ingest_topic_records
 
@@ -63,3 +64,12 @@ def test_topic_records_with_equal_timestamps(spark, tmp_path):
     assert len({r["seq"] for r in got}) == 27
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects")).select("partition", "offset", F.col("line"))
     assert {tuple(r) for r in rejects.collect()} == {(0, 9, None), (1, 9, "?")}
+
+
+def test_tasks_follow_the_number_of_panes(spark, monkeypatch):
+    # Made-up views: one of each of 400 items, each in twelve windows.
+    views = spark.createDataFrame([(START, item) for item in range(400)], "ts timestamp, item bigint")
+    monkeypatch.setattr(windows, "WINDOW_ROWS_PER_TASK", 100)
+    counts = windows.sliding_counts(views, "ts", 3600, 300, ["item"])
+    assert counts.rdd.getNumPartitions() == 400 * 12 // 100 + 1
+    assert counts.count() == 400 * 12
