@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panewise.functions.time import utc_day
 from panewise.operators.windows import pane_counts, top_n_of_panes
 from panewise.streaming.sinks import BatchFolderTable, KeyedTable
+from panewise.streaming.starting import start_stream
 
 
 def ranking_table(root_path: str) -> KeyedTable:
@@ -73,8 +74,7 @@ def start_corrected_ranking(events: DataFrame, key: str, size_seconds: int, slid
         finally:
             new.unpersist()
 
-    return (events.select("ts", key).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_path)
-            .queryName(name).trigger(**(trigger or {"availableNow": True})).start())
+    return start_stream(events.select("ts", key), sink, checkpoint_path, name, trigger)
 
 
 def start_corrected_hot_urls(requests: DataFrame, root_path: str, checkpoint_path: str, n: int = 3,
