@@ -19,7 +19,7 @@ from panewise.functions.time import utc_day, utc_text
 from panewise.operators.distinct import approx_distinct, bitmap_distinct, day_summaries, span_estimates
 from panewise.operators.prefix import running_aggregate, time_block
 from panewise.operators.ranking import leaderboard_text, top_n
-from panewise.operators.windows import closed_window_count, sliding_counts, sliding_distinct, tumbling_agg
+from panewise.operators.windows import closed_window_count, sliding_counts, sliding_distinct, sliding_top_n, tumbling_agg
 from panewise.outputs import OutputFolder, log_records, log_rows
 from panewise.sources.kafka import in_arrival_order
 from panewise.sources.logs import BEHAVIOR_COLUMNS, behavior_records, behavior_rejects, behavior_rows
@@ -125,10 +125,7 @@ def hot_items(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
 def hot_items_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three items per behaviour text and sliding window."""
     records = load_records(spark, tables_dir, ["seq", "ts", "item_id", "behavior"]).drop("seq")
-    counts = sliding_counts(records, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS,
-                            ["behavior", "item_id"], "events")
-    ranked = top_n(counts, ["window_end", "behavior"], [F.desc("events"), F.asc("item_id")], TOP_N)
-    return ranked.select("window_start", "window_end", "behavior", "rank", "item_id", "events")
+    return sliding_top_n(records, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS, "item_id", TOP_N, "events", ("behavior",))
 
 
 def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

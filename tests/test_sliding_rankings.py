@@ -4,10 +4,11 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panewise.operators import windows
-from panewise.operators.windows import _in_blocks, pane_counts, _reaching_floor, sliding_distinct, sliding_top_n
+from panewise.operators.windows import _in_blocks, pane_counts, _reaching_floor, sliding_counts, sliding_distinct, sliding_top_n
 from panewise.plans.behavior import ingest_topic_records
 
 START = datetime(2025, 3, 4, 23, 0, tzinfo=timezone.utc)
@@ -73,3 +74,16 @@ def test_tasks_follow_the_number_of_panes(spark, monkeypatch):
     counts = windows.sliding_counts(views, "ts", 3600, 300, ["item"])
     assert counts.rdd.getNumPartitions() == 400 * 12 // 100 + 1
     assert counts.count() == 400 * 12
+
+
+def test_rankings_within_groups_count_few_keys(spark):
+    # Made-up events: in each group a few busy keys and many rare ones.
+    rows = [(k * 7, "ab"[k % 2], k % 5 if k % 3 else 100 + k % 400) for k in range(6000)]
+    events = spark.createDataFrame(rows, "s long, kind string, key long").select(F.timestamp_seconds("s").alias("ts"), "kind", "key")
+    counts = sliding_counts(events, "ts", 3600, 300, ["kind", "key"])
+    place = F.row_number().over(Window.partitionBy("window_end", "kind").orderBy(F.desc("count"), "key"))
+    want = counts.withColumn("rank", place).where("rank <= 3").select("window_start", "window_end", "kind", "rank", "key", "count")
+    got = sliding_top_n(events, "ts", 3600, 300, "key", 3, within=("kind",))
+    assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
+    placed = _in_blocks(pane_counts(events, "ts", 300, ["kind", "key"]), 12, ["kind", "key"])
+    assert _reaching_floor(placed, 12, "key", 3, ("kind",)).count() < placed.select("kind", "key", "_block").distinct().count() / 3
