@@ -103,15 +103,19 @@ def _item_counts(views: DataFrame) -> DataFrame:
                           ["item_id"], "views")
 
 
-def hot_items_from(records: DataFrame, n: int = TOP_N) -> DataFrame:
-    return _rank_items(item_window_counts_from(records), n)
-
-
 def _rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 
+def hot_items_from(records: DataFrame, n: int = TOP_N) -> DataFrame:
+    return _top_items(page_views_of(records), n)
+
+
+def _top_items(views: DataFrame, n: int = TOP_N) -> DataFrame:
+    return sliding_top_n(views.select("ts", "item_id"), "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS, "item_id", n, "views")
+
+
 def hot_items(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top three most-viewed items per 1 h window sliding by 5 min; ties to the smaller id.
 
@@ -131,9 +135,7 @@ def hot_items_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three most-viewed categories per sliding window, by each record's own category."""
     views = load_page_views(spark, tables_dir, ["ts", "category_id"]).drop("seq")
-    counts = sliding_counts(views, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS, ["category_id"], "views")
-    ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("category_id")], TOP_N)
-    return ranked.select("window_start", "window_end", "rank", "category_id", "views")
+    return sliding_top_n(views, "ts", HOT_WINDOW_SECONDS, HOT_SLIDE_SECONDS, "category_id", TOP_N, "views")
 
 
 def hot_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
