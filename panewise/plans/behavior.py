@@ -103,11 +103,6 @@ def _item_counts(views: DataFrame) -> DataFrame:
                           ["item_id"], "views")
 
 
-def _rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
-    ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
-    return ranked.select("window_start", "window_end", "rank", "item_id", "views")
-
-
 def hot_items_from(records: DataFrame, n: int = TOP_N) -> DataFrame:
     return _top_items(page_views_of(records), n)
 
@@ -140,7 +135,7 @@ def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One printable leaderboard per window of the hot-item ranking."""
-    ranked = _rank_items(_item_counts(load_page_views(spark, tables_dir, ["ts", "item_id"])))
+    ranked = _top_items(load_page_views(spark, tables_dir, ["ts", "item_id"]))
     line = F.format_string("No.%d: item_id=%d views=%d", F.col("rank"), F.col("item_id"), F.col("views"))
     header = F.concat(F.lit("window_end: "), utc_text(F.col("window_end")))
     return leaderboard_text(ranked, ["window_end"], "rank", line, header)
