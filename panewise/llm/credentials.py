@@ -6,8 +6,9 @@ made of, with at least one digit.  A small convolutional network reads each
 candidate with the characters around it.  To find what the patterns miss, it learns from
 known secrets without the keyword before them and from made-up keys of many shapes, put
 between words of the documents.  Against these stand numbers, ids, names and paths, from the
-documents and made up.  Held-back examples set the threshold: over all false findings, unless
-that would cost more than the allowed share of secrets.
+documents and made up.  All documents are learned from: Spark tasks each train the network on a block of
+examples, and their networks are averaged after every round.  Held-back examples set the threshold: over all
+false findings, unless that would cost more than the allowed share of secrets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.llm.sampling import bounded_sample
 from panewise.llm.textblocks import text_blocks
 
 # Letters of an assignment may be in either case, but only ASCII ones.
@@ -127,6 +127,22 @@ class SecretModel:
     bias: float
     threshold: float
 
+    @classmethod
+    def untrained(cls) -> SecretModel:
+        """Random weights, the same every time; no score reaches the threshold."""
+        random = np.random.default_rng(5)
+        return cls(random.normal(0, 0.5, (ALPHABET, EMBEDDING)), random.normal(0, 0.2, (WIDTH * EMBEDDING, FILTERS)),
+                   np.zeros(FILTERS), random.normal(0, 0.2, FILTERS), 0.0, 2.0)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.embedding.ravel(), self.filters.ravel(), self.offsets, self.top, [self.bias]])
+
+    def with_weights(self, weights: np.ndarray) -> SecretModel:
+        """A network of its own with these weights."""
+        parts = np.split(weights.copy(), np.cumsum([self.embedding.size, self.filters.size, FILTERS, FILTERS]))
+        return SecretModel(parts[0].reshape(self.embedding.shape), parts[1].reshape(self.filters.shape), parts[2], parts[3],
+                           float(parts[4][0]), self.threshold)
+
     def forward(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Logits, and for training the unfolded inputs and the winning place of each filter."""
         x = self.embedding[codes]
@@ -140,37 +156,81 @@ class SecretModel:
         return np.concatenate([np.zeros(0), *(1 / (1 + np.exp(-np.clip(self.forward(codes[i:i + 1000])[0], -30, 30)))
                                               for i in range(0, len(codes), 1000))])
 
-
-def fit(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int = 1500,
-        rate: float = 0.3) -> SecretModel:
-    """Train the network; a fifth of the candidates is held back to set the threshold."""
-    random = np.random.default_rng(5)
-    model = SecretModel(random.normal(0, 0.5, (ALPHABET, EMBEDDING)),
-                        random.normal(0, 0.2, (WIDTH * EMBEDDING, FILTERS)), np.zeros(FILTERS),
-                        random.normal(0, 0.2, FILTERS), 0.0, 2.0)
-    order = random.permutation(len(labels))
-    held, own = order[:len(order) // 5], order[len(order) // 5:]
-    if not labels[held].any() or not labels[own].any() or labels[own].all():
-        return model  # nothing to learn from: no score reaches the threshold
-    weight = np.where(labels, 0.5 / labels[own].mean(), 0.5 / (1 - labels[own].mean()))
-    for _ in range(steps):
-        rows = random.choice(own, 32)
-        logits, unfolded, place = model.forward(codes[rows])
-        error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[rows]) * weight[rows] / len(rows)
-        taken = np.take_along_axis(unfolded, place[:, :, None], axis=1)  # text, filter, input
-        pooled = np.einsum("nfi,if->nf", taken, model.filters) + model.offsets
-        back = error[:, None] * model.top * (pooled > 0)
-        inputs = np.einsum("nf,if->nfi", back, model.filters).reshape(len(rows), FILTERS, WIDTH, EMBEDDING)
-        model.top -= rate * np.maximum(pooled, 0).T @ error
-        model.bias -= rate * error.sum()
-        model.filters -= rate * np.einsum("nf,nfi->if", back, taken)
-        model.offsets -= rate * back.sum(axis=0)
-        seen = codes[rows][np.arange(len(rows))[:, None, None], place[:, :, None] + np.arange(WIDTH)]
-        np.add.at(model.embedding, seen, -rate * inputs)
-    scores, secret = model.score(codes[held]), labels[held]
-    wanted = np.sort(scores[secret])[int((1 - recall) * secret.sum())]
+    def trained(self, codes: np.ndarray, labels: np.ndarray, weight: np.ndarray, seed: int, rate: float = 0.3) -> SecretModel:
+        """The network after one more pass over some examples, in random order."""
+        model = self.with_weights(self.weights())
+        order = np.random.default_rng(seed).permutation(len(labels))
+        for rows in np.split(order, range(32, len(order), 32)):
+            logits, unfolded, place = model.forward(codes[rows])
+            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[rows]) * weight[rows] / 32
+            taken = np.take_along_axis(unfolded, place[:, :, None], axis=1)  # text, filter, input
+            pooled = np.einsum("nfi,if->nf", taken, model.filters) + model.offsets
+            back = error[:, None] * model.top * (pooled > 0)
+            inputs = np.einsum("nf,if->nfi", back, model.filters).reshape(len(rows), FILTERS, WIDTH, EMBEDDING)
+            model.top -= rate * np.maximum(pooled, 0).T @ error
+            model.bias -= rate * error.sum()
+            model.filters -= rate * np.einsum("nf,nfi->if", back, taken)
+            model.offsets -= rate * back.sum(axis=0)
+            seen = codes[rows][np.arange(len(rows))[:, None, None], place[:, :, None] + np.arange(WIDTH)]
+            np.add.at(model.embedding, seen, -rate * inputs)
+        return model
+
+
+# Examples that one network is trained on before it is averaged with the others, and rounds of that.
+BLOCK, ROUNDS = 8_000, 8
+# Scores are counted in steps of this size to set the threshold.
+SCORE_STEPS = 100_000
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(block, codes, labels)`` of rows that each hold a block of examples."""
+    for batch in batches:
+        for block, examples in zip(*(c.to_pylist() for c in batch.columns)):
+            codes = np.frombuffer(b"".join(x["codes"] for x in examples), dtype=np.uint8).reshape(-1, WINDOW)
+            yield block, codes, np.array([x["secret"] for x in examples], dtype=bool)
+
+
+def fit(examples: DataFrame, recall: float = 0.98) -> SecretModel:
+    """Train the network on all rows of ``(codes, secret)``; a fifth of them is held back to set the threshold."""
+    model, order = SecretModel.untrained(), F.xxhash64("codes", "secret")
+    examples = examples.withColumn("held", F.pmod(order, F.lit(5)) == 0).persist()
+    counts = {(r["held"], r["secret"]): r["count"] for r in examples.groupBy("held", "secret").count().collect()}
+    secrets, others = counts.get((False, True), 0), counts.get((False, False), 0)
+    if not secrets or not others or (True, True) not in counts:
+        examples.unpersist()
+        return model  # nothing to learn from
+    n_blocks = -(-sum(counts.values()) // BLOCK)
+    blocks = (examples.withColumn("block", F.pmod(F.shiftright(order, 8), F.lit(n_blocks)).cast("int"))
+              .repartition(n_blocks, "block").groupBy("held", "block")
+              .agg(F.sort_array(F.collect_list(F.struct("codes", "secret"))).alias("examples")).persist())
+    share = secrets / (secrets + others)
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, codes, labels in _blocks_of(batches):
+            new = model.trained(codes, labels, np.where(labels, 0.5 / share, 0.5 / (1 - share)), block * ROUNDS + done)
+            yield pa.RecordBatch.from_arrays([pa.array([new.weights() * len(labels)], pa.list_(pa.float64()))], names=["sums"])
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, labels in _blocks_of(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(labels), pa.array((model.score(codes) * SCORE_STEPS).astype(np.int32))],
+                                             names=["secret", "score"])
+
+    own, held = (blocks.where(F.col("held") == held).select("block", "examples") for held in (False, True))
+    for done in range(ROUNDS):
+        sums = (own.mapInArrow(learned, "sums array<double>").select(F.posexplode("sums")).groupBy("pos")
+                .agg(F.sum("col")).orderBy("pos").collect())
+        # Sums differ in their last digits with the order of the tasks.
+        model = model.with_weights(np.round([r[1] / (secrets + others) for r in sums], 9))
+    found = held.mapInArrow(scored, "secret boolean, score int").groupBy("secret", "score").count().orderBy("score").collect()
+    blocks.unpersist()
+    examples.unpersist()
     # No higher than the recall allows, and no higher than false findings ask for.
-    model.threshold = max(0.5, min(float(wanted), float(scores[~secret].max(initial=0)) + 1e-6))
+    missed, wanted = int((1 - recall) * counts[True, True]), 0
+    for r in found:
+        if r["secret"] and missed >= 0:
+            missed, wanted = missed - r["count"], r["score"]
+    highest = max((r["score"] + 1 for r in found if not r["secret"]), default=0)
+    model.threshold = max(0.5, min(wanted, highest) / SCORE_STEPS)
     return model
 
 
@@ -225,37 +285,57 @@ def text_examples(text: str) -> list[tuple[str, str, str, int]]:
     for before, start, end, label in spans:
         value = text[start:end]
         if CANDIDATE.fullmatch(value) and bool(PLAIN.fullmatch(value)) != bool(label):
-            rows.append((text[max(0, before - BEFORE):before], value, text[end:end + WINDOW], label))
+            # The network doesn't see more of a value.
+            rows.append((text[max(0, before - BEFORE):before], value[:INSIDE], text[end:end + WINDOW], label))
     return rows
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = 20_000,
-          max_candidates: int = 6_000, recall: float = 0.98) -> SecretModel:
-    """Train on the known candidates of at most ``max_texts`` documents, at most ``max_candidates`` in
-    all, and on as many made-up ones."""
+def made_up_examples(before: str, after: str, copies: int) -> Iterator[tuple[str, bool]]:
+    """Windows of made-up keys and of made-up names, ``copies`` in all, at one place of a text."""
+    random = Random(f"{before}|{after}")
+    words = NAME_WORDS + re.findall(r"\b[a-z]{3,12}\b", after, re.ASCII)
+    for _ in range(copies):
+        secret = random.random() < 0.5
+        value = made_up_key(random) if secret else made_up_name(random, words)
+        yield window(before + value + after, len(before), len(before) + len(value)), secret
+
+
+def train(docs: DataFrame, text_col: str = "text", least_made_up: int = 6_000, recall: float = 0.98) -> SecretModel:
+    """Train on the known candidates of all documents, and on a made-up one in each text that may hold any.
+
+    Where these are fewer than ``least_made_up``, each text gets several.
+    """
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for _, text in read_texts(batch.column(0)) for row in text_examples(text)]
-            # Places between words of some texts, for made-up candidates.
-            for text in batch.column(0).slice(0, 20).to_pylist():
-                at = (text or "").find(" ", len(text or "") // 2) + 1
+            rows = []
+            for _, text in read_texts(batch.column(0)):
+                rows += text_examples(text)
+                # A place between words, for made-up candidates.
+                at = text.find(" ", len(text) // 2) + 1
                 if at:
                     rows.append((text[max(0, at - BEFORE):at], "", text[at - 1:at + WINDOW], -1))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
                 (pa.string(), pa.string(), pa.string(), pa.int32()))], names=["before", "value", "after", "label"])
 
-    found = (bounded_sample(docs, id_col, max_texts).select(text_col)
-             .mapInArrow(examples, "before string, value string, after string, label int").distinct()
-             .orderBy(F.xxhash64("before", "value", "after"), "label").limit(max_candidates).collect())
-    random = Random(3)
-    places = [(r[0], r[2]) for r in found if r[3] < 0] or [(" ", " ")]
-    words = NAME_WORDS + sorted({w for p in places for w in re.findall(r"\b[a-z]{3,12}\b", p[1], re.ASCII)})
-    rows = [(*r[:3], r[3] == 1) for r in found if r[3] >= 0]
-    for k in range(max_candidates):
-        before, after = random.choice(places)
-        rows.append((before, made_up_name(random, words) if k % 2 else made_up_key(random), after, k % 2 == 0))
-    return fit(encode_windows([window(a + b + c, len(a), len(a) + len(b)) for a, b, c, _ in rows]),
-               np.array([r[3] for r in rows], dtype=bool), recall)
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for a, b, c, label in zip(*(column.to_pylist() for column in batch.columns)):
+                rows += (made_up_examples(a, c, copies) if label < 0 else
+                         [(window(a + b + c, len(a), len(a) + len(b)), label == 1)])
+            codes = encode_windows([r[0] for r in rows]).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([c.tobytes() for c in codes], pa.binary()),
+                                              pa.array([r[1] for r in rows], pa.bool_())], names=["codes", "secret"])
+
+    # Copies of a document teach nothing new.
+    found = docs.select(text_col).mapInArrow(examples, "before string, value string, after string, label int").distinct().persist()
+    places = found.where("label < 0").count()
+    copies = -(-least_made_up // max(places, 1))
+    # Without any place, made-up candidates stand alone.
+    alone = docs.sparkSession.createDataFrame([(" ", "", " ", -1)] if not places else [], found.schema)
+    model = fit(found.unionByName(alone).mapInArrow(windows, "codes binary, secret boolean"), recall)
+    found.unpersist()
+    return model
 
 
 def text_findings(text: str, model: SecretModel) -> list[tuple[str, int, int]]:

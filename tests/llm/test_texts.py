@@ -197,6 +197,16 @@ def test_secrets_that_no_pattern_matches(spark):
     assert np.mean([found(k) for k in others]) < 0.02
 
 
+def test_secrets_are_learned_from_all_documents(spark, monkeypatch):
+    # Card numbers and passwords here are made up for the test.
+    texts = [f"some words {'card' if k % 2 else 'password ='} {k:016d}{'' if k % 2 else 'aBcDeF'} and more" for k in range(7000)]
+    seen = {}
+    monkeypatch.setattr(credentials, "fit", lambda examples, recall: seen.update(examples.groupBy("secret").count().collect()))
+    credentials.train(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    # Each text has a known candidate and a place for a made-up one.
+    assert sum(seen.values()) == 14_000 and min(seen.values()) > 6_500
+
+
 def held_out(k):
     return k % 3 == 1
 
